@@ -1,11 +1,16 @@
 """Typed access to JSON values held as Spark variants.
 
 Spark parses a payload once into a variant; every field is then read from it
-without parsing the text again. JSON types are told apart with
-``schema_of_variant``: integers are ``BIGINT`` (``DECIMAL(p,0)`` beyond 64
-bits), a number written with a fraction is ``DECIMAL(p,s)`` even when the
+without parsing the text again. JSON types are told apart by the value's type
+tag (``schema_of_variant``): integers are ``BIGINT`` (``DECIMAL(p,0)`` beyond
+64 bits), a number written with a fraction is ``DECIMAL(p,s)`` even when the
 fraction is zero (``5.0`` is ``DECIMAL(1,0)``), exponent forms are ``DOUBLE``,
 JSON null is ``VOID`` and an absent key is SQL NULL.
+
+Reading a tag costs about as much as extracting the value, and Spark does
+not share work between the branches of a conditional, so callers extract a
+member and its tag once, in one projection, and derive every typed view from
+those two columns (the ``*_of(x, s)`` functions).
 """
 
 from __future__ import annotations
@@ -16,9 +21,6 @@ from pyspark.sql import functions as F
 # JSON whitespace around a document.
 JSON_SPACE = " \t\n\r"
 
-# Integers too wide for 64 bits keep scale 0 and at least 19 digits.
-_WIDE_INTEGER = r"^DECIMAL\((19|[2-3][0-9]),0\)$"
-
 
 def key_path(*keys: str) -> str:
     """A variant path selecting nested object keys, hyphens allowed."""
@@ -30,59 +32,83 @@ def member(v: Column, *keys: str) -> Column:
     return F.try_variant_get(v, key_path(*keys), "variant")
 
 
-def json_type(x: Column) -> Column:
-    """JSON type name of a variant value, or NULL when the value is absent.
+def type_tag(x: Column) -> Column:
+    return F.schema_of_variant(x)
+
+
+def _wide_integer(s: Column) -> Column:
+    # Integers too wide for 64 bits keep scale 0 and have 19 to 38 digits.
+    return (
+        s.startswith("DECIMAL(") & s.endswith(",0)") & (F.length(s) == 13)
+        & (s >= F.lit("DECIMAL(19,0)"))
+    )
+
+
+def tag_is_integer(s: Column) -> Column:
+    return (s == "BIGINT") | _wide_integer(s)
 
-    One of: string, integer, number, boolean, null, object, array. An integer
-    is a number written without fraction or exponent; ``json_type`` reports
-    it as ``integer`` only, so "number" checks must accept both.
+
+def tag_is_number(s: Column) -> Column:
+    return (s == "BIGINT") | s.startswith("DECIMAL") | (s == "DOUBLE") | (s == "FLOAT")
+
+
+def is_object_tag(s: Column) -> Column:
+    return s.startswith("OBJECT")
+
+
+def json_type_of(x: Column, s: Column) -> Column:
+    """JSON type name from a value and its tag; NULL when the value is absent.
+
+    One of: string, integer, number, boolean, null, object, array. An
+    integer is a number written without fraction or exponent and is reported
+    as ``integer`` only, so "number" checks must accept both.
     """
-    s = F.schema_of_variant(x)
     return (
-        F.when(x.isNull(), F.lit(None))
+        F.when(x.isNull(), F.lit(None).cast("string"))
         .when(s == "STRING", "string")
-        .when(s == "BIGINT", "integer")
-        .when(s.rlike(_WIDE_INTEGER), "integer")
-        .when(s.startswith("DECIMAL") | (s == "DOUBLE") | (s == "FLOAT"), "number")
+        .when(tag_is_integer(s), "integer")
+        .when(tag_is_number(s), "number")
         .when(s == "BOOLEAN", "boolean")
         .when(s == "VOID", "null")
-        .when(s.startswith("OBJECT"), "object")
+        .when(is_object_tag(s), "object")
         .when(s.startswith("ARRAY"), "array")
         .otherwise("other")
     )
 
 
-def is_integer(x: Column) -> Column:
-    s = F.schema_of_variant(x)
-    return (s == "BIGINT") | s.rlike(_WIDE_INTEGER)
+def text_of(x: Column, s: Column) -> Column:
+    """A JSON string as is, a JSON integer as its decimal text, else NULL."""
+    return F.when((s == "STRING") | tag_is_integer(s), F.try_variant_get(x, "$", "string"))
+
 
+def long_of(x: Column, s: Column) -> Column:
+    """A JSON integer that fits 64 bits, else NULL (5.0 and 1.5 are not integers)."""
+    return F.when(s == "BIGINT", F.try_variant_get(x, "$", "bigint"))
 
-def is_number(x: Column) -> Column:
-    s = F.schema_of_variant(x)
-    return (s == "BIGINT") | s.startswith("DECIMAL") | (s == "DOUBLE") | (s == "FLOAT")
 
+def double_of(x: Column, s: Column) -> Column:
+    """Any JSON number as a double, else NULL."""
+    return F.when(tag_is_number(s), F.try_variant_get(x, "$", "double"))
 
-def is_string(x: Column) -> Column:
-    return F.schema_of_variant(x) == "STRING"
 
+def json_type(x: Column) -> Column:
+    return json_type_of(x, type_tag(x))
 
-def is_object(x: Column) -> Column:
-    return F.schema_of_variant(x).startswith("OBJECT")
 
+def is_number(x: Column) -> Column:
+    return tag_is_number(type_tag(x))
 
-def as_text(x: Column) -> Column:
-    """A JSON string as is, a JSON integer as its decimal text, else NULL."""
-    return F.when(is_string(x) | is_integer(x), F.try_variant_get(x, "$", "string"))
 
+def is_string(x: Column) -> Column:
+    return type_tag(x) == "STRING"
 
-def as_long(x: Column) -> Column:
-    """A JSON integer that fits 64 bits, else NULL (5.0 and 1.5 are not integers)."""
-    return F.when(F.schema_of_variant(x) == "BIGINT", F.try_variant_get(x, "$", "bigint"))
 
+def is_object(x: Column) -> Column:
+    return is_object_tag(type_tag(x))
 
-def as_double(x: Column) -> Column:
-    """Any JSON number as a double, else NULL."""
-    return F.when(is_number(x), F.try_variant_get(x, "$", "double"))
+
+def as_text(x: Column) -> Column:
+    return text_of(x, type_tag(x))
 
 
 def as_json_text(x: Column) -> Column:

@@ -43,62 +43,122 @@ WIDE_COLUMNS = (
 )
 
 
+def _doc_expr() -> Column:
+    text = payload_text(F.col("payload"))
+    return F.when(looks_like_object(text), F.try_parse_json(text))
+
+
 def parse_messages(raw: DataFrame) -> DataFrame:
     """Add ``doc``, the payload as a variant, NULL unless it is one JSON object."""
-    text = payload_text(F.col("payload"))
-    return raw.withColumn(
-        "doc", F.when(looks_like_object(text), F.try_parse_json(text))
+    return raw.withColumn("doc", _doc_expr())
+
+
+def parsed_objects(raw: DataFrame) -> DataFrame:
+    """Messages holding one JSON object, with ``doc`` parsed exactly once.
+
+    A filter on the parsed value would be pushed below the projection that
+    parses it, parsing every payload twice; exploding a zero-or-one element
+    array drops unparseable messages in the same step that parses them.
+    """
+    return raw.select(
+        *raw.columns, F.explode(F.array_compact(F.array(_doc_expr()))).alias("doc")
+    )
+
+
+def slot(path: tuple[str, ...]) -> str:
+    return "_" + "__".join(k.replace("-", "_") for k in path)
+
+
+def with_members(parsed: DataFrame, paths, keep=()) -> DataFrame:
+    """Extract each path's value and its type tag, once, as columns.
+
+    ``<slot>`` holds the value as a variant and ``<slot>_t`` its tag. Three
+    projections keep Spark from re-extracting a value for every typed view
+    derived from it.
+    """
+    doc = F.col("doc")
+    paths = list(dict.fromkeys(paths))
+    values = parsed.select(*keep, *[(J.member(doc, *p) if p else doc).alias(slot(p)) for p in paths])
+    return values.select(
+        "*", *[J.type_tag(F.col(slot(p))).alias(slot(p) + "_t") for p in paths]
     )
 
 
-def _postmatch(doc: Column, key: str) -> Column:
-    info = J.member(doc, key)
+def _m(path: tuple[str, ...]) -> tuple[Column, Column]:
+    return F.col(slot(path)), F.col(slot(path) + "_t")
+
+
+def _text(*path: str) -> Column:
+    return J.text_of(*_m(path))
+
+
+def _long(*path: str) -> Column:
+    return J.long_of(*_m(path))
+
+
+PM_A = "user-a-postmatch-info"
+PM_B = "user-b-postmatch-info"
+PM_KEYS = ("coin-balance-after-match", "level-after-match", "device", "platform")
+
+WIDE_PATHS = (
+    [(k,) for k, _ in TEXT_FIELDS]
+    + [("game-tier",), ("duration",), ("purchase_value",), ("product-id",), ("time",)]
+    + [(pm,) for pm in (PM_A, PM_B)]
+    + [(pm, k) for pm in (PM_A, PM_B) for k in PM_KEYS]
+)
+
+
+def _postmatch(key: str) -> Column:
     return F.when(
-        J.is_object(info),
+        J.is_object_tag(F.col(slot((key,)) + "_t")),
         F.struct(
-            J.as_long(J.member(info, "coin-balance-after-match")).alias("coin_balance_after_match"),
-            J.as_long(J.member(info, "level-after-match")).alias("level_after_match"),
-            J.as_text(J.member(info, "device")).alias("device"),
-            J.as_text(J.member(info, "platform")).alias("platform"),
+            _long(key, "coin-balance-after-match").alias("coin_balance_after_match"),
+            _long(key, "level-after-match").alias("level_after_match"),
+            _text(key, "device").alias("device"),
+            _text(key, "platform").alias("platform"),
         ),
     )
 
 
-def event_fields(doc: Column) -> list[Column]:
-    """The twelve event columns and the two post-match structs of a parsed payload."""
-    cols = [J.as_text(J.member(doc, key)).alias(name) for key, name in TEXT_FIELDS]
+def event_fields() -> list[Column]:
+    """The twelve event columns and two post-match structs, from extracted members."""
+    cols = [_text(key).alias(name) for key, name in TEXT_FIELDS]
     cols += [
-        J.as_long(J.member(doc, "game-tier")).alias("game_tier"),
-        J.as_long(J.member(doc, "duration")).alias("duration"),
-        J.as_double(J.member(doc, "purchase_value")).alias("purchase_value"),
-        J.as_text(J.member(doc, "product-id")).alias("product_id"),
-        epoch_to_timestamp(J.as_long(J.member(doc, "time"))).alias("event_time"),
-        _postmatch(doc, "user-a-postmatch-info").alias("user_a_postmatch_info"),
-        _postmatch(doc, "user-b-postmatch-info").alias("user_b_postmatch_info"),
+        _long("game-tier").alias("game_tier"),
+        _long("duration").alias("duration"),
+        J.double_of(*_m(("purchase_value",))).alias("purchase_value"),
+        _text("product-id").alias("product_id"),
+        epoch_to_timestamp(_long("time")).alias("event_time"),
+        _postmatch(PM_A).alias("user_a_postmatch_info"),
+        _postmatch(PM_B).alias("user_b_postmatch_info"),
     ]
     return cols
 
 
+def decode_parsed(parsed: DataFrame, keep=("kafka_partition", "kafka_offset", "broker_ts")) -> DataFrame:
+    """Typed event columns of already parsed messages (``doc`` not NULL)."""
+    members = with_members(parsed, WIDE_PATHS, keep)
+    return members.select(*keep, *event_fields())
+
+
 def decode_wide(raw: DataFrame) -> DataFrame:
     """One typed row per message holding one JSON object; other messages drop out."""
-    parsed = parse_messages(raw).where(F.col("doc").isNotNull())
-    return parsed.select(
-        "kafka_partition", "kafka_offset", "broker_ts", *event_fields(F.col("doc"))
-    )
+    return decode_parsed(parsed_objects(raw))
+
+
+INIT_PATHS = [("event-type",), ("time",), ("user-id",), ("country",), ("platform",)]
 
 
 def decode_init(raw: DataFrame) -> DataFrame:
     """The narrow init frame: kind, raw integer time, user, country, platform."""
-    parsed = parse_messages(raw).where(F.col("doc").isNotNull())
-    doc = F.col("doc")
-    return parsed.select(
-        "kafka_partition",
-        "kafka_offset",
-        J.as_text(J.member(doc, "event-type")).alias("event_type"),
-        J.as_long(J.member(doc, "time")).alias("time"),
-        J.as_text(J.member(doc, "user-id")).alias("user_id"),
-        J.as_text(J.member(doc, "country")).alias("country"),
-        J.as_text(J.member(doc, "platform")).alias("platform"),
+    members = with_members(parsed_objects(raw), INIT_PATHS, POSITION)
+    return members.select(
+        *POSITION,
+        _text("event-type").alias("event_type"),
+        _long("time").alias("time"),
+        _text("user-id").alias("user_id"),
+        _text("country").alias("country"),
+        _text("platform").alias("platform"),
     )
 
 
@@ -119,10 +179,7 @@ def user_id_text(raw: DataFrame) -> DataFrame:
     Strings stay as sent, integers become decimal text, other values their
     compact JSON text; absent and JSON null stay NULL.
     """
-    parsed = parse_messages(raw).where(F.col("doc").isNotNull())
-    x = J.member(F.col("doc"), "user-id")
-    return parsed.select(
-        "kafka_partition",
-        "kafka_offset",
-        F.when(J.json_type(x) != "null", J.as_json_text(x)).alias("user_id"),
-    )
+    members = with_members(parsed_objects(raw), [("user-id",)], POSITION)
+    x, t = _m(("user-id",))
+    text = F.when(t == "STRING", F.try_variant_get(x, "$", "string")).when(t != "VOID", F.to_json(x))
+    return members.select(*POSITION, text.alias("user_id"))

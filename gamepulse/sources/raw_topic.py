@@ -45,7 +45,20 @@ def read_raw_topic(
         options.setdefault("endingOffsets", "latest")
         return _from_kafka(spark.read.format("kafka").options(**options).load())
     reader = spark.read.format(fmt).options(**options)
-    return reader.load(location).select(*RAW_COLUMNS)
+    return spread(reader.load(location).select(*RAW_COLUMNS))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than task slots over all slots.
+
+    Parsing payloads is the costly step; a topic copy held in a few large
+    files would otherwise parse on a few cores. A scan with at least as many
+    splits as slots (any large input) is returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def stream_raw_topic(
