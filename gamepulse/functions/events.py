@@ -52,8 +52,9 @@ def utc_date(ts: Column) -> Column:
     return F.to_date(ts)
 
 
-def acting_user(kind: Column = F.col("event_type")) -> Column:
+def acting_user(kind: Column | None = None) -> Column:
     """``user_a`` of a match, ``user_id`` of an init or purchase; the opponent never acts."""
+    kind = F.col("event_type") if kind is None else kind
     return (
         F.when(kind == MATCH, F.col("user_a"))
         .when(kind.isin(INIT, PURCHASE), F.col("user_id"))

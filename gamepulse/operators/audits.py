@@ -5,14 +5,15 @@ None of them removes anything; they report what a data team should look at.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.functions.events import INIT, MATCH, PURCHASE, utc_date
 from gamepulse.operators import decode as D
 from gamepulse.operators.joins import size_checked_broadcast
 
-kind = F.col("event_type")
+def _kind() -> Column:
+    return F.col("event_type")
 
 # Lateness beyond which an event counts as late, in seconds.
 LATE_AFTER_SECONDS = 300
@@ -20,7 +21,7 @@ LATE_AFTER_SECONDS = 300
 
 def match_consistency(events: DataFrame) -> DataFrame:
     """Matches whose winner is not a player, or whose players are the same user."""
-    m = events.where(kind == MATCH)
+    m = events.where(_kind() == MATCH)
     a, b, w = F.col("user_a"), F.col("user_b"), F.col("winner")
     winner_ok = F.coalesce(w == a, F.lit(False)) | F.coalesce(w == b, F.lit(False))
     problems = F.filter(
@@ -46,17 +47,17 @@ def activity_before_init(events: DataFrame) -> DataFrame:
     timed = events.where(F.col("event_time").isNotNull())
     pos = F.struct("event_time", "broker_ts", "kafka_partition", "kafka_offset")
     first_init = (
-        timed.where((kind == INIT) & F.col("user_id").isNotNull())
+        timed.where((_kind() == INIT) & F.col("user_id").isNotNull())
         .groupBy(F.col("user_id").alias("_u"))
         .agg(F.min(pos).alias("_first"))
     )
     sides = F.array(
-        F.when(kind == PURCHASE, F.struct(F.lit("actor").alias("role"), F.col("user_id").alias("uid"))),
-        F.when(kind == MATCH, F.struct(F.lit("actor").alias("role"), F.col("user_a").alias("uid"))),
-        F.when(kind == MATCH, F.struct(F.lit("opponent").alias("role"), F.col("user_b").alias("uid"))),
+        F.when(_kind() == PURCHASE, F.struct(F.lit("actor").alias("role"), F.col("user_id").alias("uid"))),
+        F.when(_kind() == MATCH, F.struct(F.lit("actor").alias("role"), F.col("user_a").alias("uid"))),
+        F.when(_kind() == MATCH, F.struct(F.lit("opponent").alias("role"), F.col("user_b").alias("uid"))),
     )
     checked = (
-        timed.where(kind.isin(PURCHASE, MATCH))
+        timed.where(_kind().isin(PURCHASE, MATCH))
         .select("kafka_partition", "kafka_offset", pos.alias("_pos"), F.explode(sides).alias("c"))
         .where(F.col("c").isNotNull() & F.col("c.uid").isNotNull())
         .select("kafka_partition", "kafka_offset", "_pos", F.col("c.role").alias("role"), F.col("c.uid").alias("user_id"))
@@ -119,7 +120,7 @@ UNPARSEABLE_KIND = "<unparseable>"
 
 
 def raw_event_distribution(raw: DataFrame) -> DataFrame:
-    """Messages per event kind, with unparseable payloads as a kind of their own."""
+    """Messages per event _kind(), with unparseable payloads as a _kind() of their own."""
     from gamepulse.functions import json_values as J
 
     parsed = D.parse_messages(raw)

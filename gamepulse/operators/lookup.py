@@ -84,6 +84,39 @@ def merge_lookup(state: DataFrame, events: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(F.max_by("country", "k").alias("country"))
 
 
+def merge_state(state: DataFrame, events: DataFrame, batch_id: int, updated_at) -> DataFrame:
+    """The next version of a saved lookup: ``merge_lookup`` keeping the saved columns.
+
+    Users with a usable init in ``events`` take that batch's id and time;
+    others keep their saved row (the latest one, when saved twice).
+    """
+    key_old = F.struct(
+        F.lit(False).alias("from_events"), F.lit(True).alias("has_time"),
+        F.col("batch_id").cast("bigint").alias("batch_id"), F.col("updated_at").alias("t1"),
+        F.lit(None).cast("timestamp").alias("t2"), F.lit(None).cast("int").alias("part"),
+        F.lit(None).cast("bigint").alias("off"), F.col("country").alias("tie"),
+    ).cast(_MERGE_KEY)
+    value_old = F.struct(
+        F.col("country"), F.col("batch_id").cast("bigint").alias("batch_id"), F.col("updated_at")
+    )
+    inits = usable_inits(events)
+    key_new = F.struct(
+        F.lit(True).alias("from_events"), F.col("event_time").isNotNull().alias("has_time"),
+        F.lit(None).cast("bigint").alias("batch_id"), F.col("event_time").alias("t1"),
+        F.col("broker_ts").alias("t2"), F.col("kafka_partition").alias("part"),
+        F.col("kafka_offset").alias("off"), F.lit(None).cast("string").alias("tie"),
+    ).cast(_MERGE_KEY)
+    value_new = F.struct(
+        F.col("country"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.lit(updated_at).cast("timestamp").alias("updated_at"),
+    )
+    rows = state.select("user_id", value_old.alias("v"), key_old.alias("k")).unionByName(
+        inits.select("user_id", value_new.alias("v"), key_new.alias("k"))
+    )
+    merged = rows.groupBy("user_id").agg(F.max_by("v", "k").alias("v"))
+    return merged.select("user_id", "v.country", "v.batch_id", "v.updated_at")
+
+
 def with_lookup_country(activity: DataFrame, lookup: DataFrame, user: str = "user_id") -> DataFrame:
     """Attach ``country`` from a one-row-per-user lookup; NULL or unlisted users are Unknown."""
     lk = lookup.select(F.col("user_id").alias("_lk_user"), F.col("country").alias("_lk_country"))

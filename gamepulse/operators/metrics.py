@@ -24,11 +24,12 @@ from gamepulse.functions.events import (
 )
 from gamepulse.operators import lookup as L
 
-kind = F.col("event_type")
+def _kind() -> Column:
+    return F.col("event_type")
 
 
 def is_purchase() -> Column:
-    return kind == PURCHASE
+    return _kind() == PURCHASE
 
 
 def revenue_total(count: Column, total: Column) -> Column:
@@ -37,13 +38,13 @@ def revenue_total(count: Column, total: Column) -> Column:
 
 
 def filter_kinds(events: DataFrame, kinds) -> DataFrame:
-    """Keep events whose kind is one of ``kinds``, compared exactly."""
-    return events.where(kind.isin(list(kinds)))
+    """Keep events whose _kind() is one of ``kinds``, compared exactly."""
+    return events.where(_kind().isin(list(kinds)))
 
 
 def daily_distinct_users(events: DataFrame) -> DataFrame:
     """Distinct init users per UTC day, country and platform; NULL keys are groups."""
-    inits = events.where(kind == INIT)
+    inits = events.where(_kind() == INIT)
     out = inits.groupBy(
         utc_date(F.col("event_time")).alias("event_date"), "country", "platform"
     ).agg(F.count_distinct("user_id").alias("distinct_users"))
@@ -74,11 +75,11 @@ def minute_start(ts: Column) -> Column:
 
 
 def _known_kinds_with_time(events: DataFrame) -> DataFrame:
-    return events.where(kind.isin(*KNOWN_KINDS) & F.col("event_time").isNotNull())
+    return events.where(_kind().isin(*KNOWN_KINDS) & F.col("event_time").isNotNull())
 
 
 def minute_global_metrics(events: DataFrame) -> DataFrame:
-    """Global metrics per event-time minute, for minutes with a known-kind event."""
+    """Global metrics per event-time minute, for minutes with a known-_kind() event."""
     rows = _known_kinds_with_time(events)
     agg = rows.groupBy(minute_start(F.col("event_time")).alias("window_start")).agg(
         F.count_if(is_purchase()).alias("purchase_count"),
@@ -103,14 +104,14 @@ def approx_minute_active_users(events: DataFrame, rsd: float = 0.01) -> DataFram
 
 def approx_daily_distinct_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Daily init users per country and platform from bounded-size sketches."""
-    inits = events.where(kind == INIT)
+    inits = events.where(_kind() == INIT)
     return inits.groupBy(
         utc_date(F.col("event_time")).alias("event_date"), "country", "platform"
     ).agg(F.approx_count_distinct("user_id", rsd).alias("distinct_users"))
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
-    rows = events.where(kind.isin(*KNOWN_KINDS) & F.col("event_time").isNotNull())
+    rows = events.where(_kind().isin(*KNOWN_KINDS) & F.col("event_time").isNotNull())
     rows = rows.withColumn("_actor", acting_user()).where(F.col("_actor").isNotNull())
     return rows.groupBy(utc_date(F.col("event_time")).alias("event_date")).agg(
         F.count_distinct("_actor").alias("active_users")
@@ -127,7 +128,7 @@ def daily_purchases_by_product(events: DataFrame) -> DataFrame:
 
 
 def match_tier_summary(events: DataFrame) -> DataFrame:
-    rows = events.where(kind == MATCH)
+    rows = events.where(_kind() == MATCH)
     return rows.groupBy("game_tier").agg(
         F.count(F.lit(1)).alias("match_count"),
         F.avg("duration").alias("avg_duration"),
@@ -136,12 +137,12 @@ def match_tier_summary(events: DataFrame) -> DataFrame:
 
 
 def user_activity_summary(events: DataFrame) -> DataFrame:
-    rows = events.where(kind.isin(*KNOWN_KINDS)).withColumn("_actor", acting_user())
+    rows = events.where(_kind().isin(*KNOWN_KINDS)).withColumn("_actor", acting_user())
     rows = rows.where(F.col("_actor").isNotNull())
     agg = rows.groupBy(F.col("_actor").alias("user_id")).agg(
-        F.count_if(kind == INIT).alias("inits"),
+        F.count_if(_kind() == INIT).alias("inits"),
         F.count_if(is_purchase()).alias("purchases"),
-        F.count_if(kind == MATCH).alias("matches"),
+        F.count_if(_kind() == MATCH).alias("matches"),
         F.sum(F.when(is_purchase(), money(F.col("purchase_value")))).alias("_rev"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
@@ -193,7 +194,7 @@ def revenue_by_country(events: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def matches_by_country(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Match count per country of the first player; the second player is not credited."""
-    per_user = events.where(kind == MATCH).groupBy(F.col("user_a").alias("user_id")).agg(
+    per_user = events.where(_kind() == MATCH).groupBy(F.col("user_a").alias("user_id")).agg(
         F.count(F.lit(1)).alias("_n")
     )
     with_country = L.with_lookup_country(per_user, lookup)
@@ -218,7 +219,7 @@ def matches_by_country_per_bucket(
     events: DataFrame, bucket: Column, bucket_name: str, saved: DataFrame | None = None
 ) -> DataFrame:
     """Matches per (bucket, country) of the first player as known at the bucket's end."""
-    matches = events.where(kind == MATCH).withColumn(bucket_name, bucket)
+    matches = events.where(_kind() == MATCH).withColumn(bucket_name, bucket)
     matches = matches.where(F.col(bucket_name).isNotNull())
     per_user = matches.groupBy(F.col("user_a").alias("user_id"), bucket_name).agg(
         F.count(F.lit(1)).alias("_n")
@@ -235,12 +236,12 @@ def day_end_bucket() -> Column:
 
 def unknown_country_activity(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Buyers and first players absent from the lookup, with their activity counts."""
-    rows = events.where(kind.isin(PURCHASE, MATCH)).withColumn(
-        "_actor", F.when(kind == MATCH, F.col("user_a")).otherwise(F.col("user_id"))
+    rows = events.where(_kind().isin(PURCHASE, MATCH)).withColumn(
+        "_actor", F.when(_kind() == MATCH, F.col("user_a")).otherwise(F.col("user_id"))
     )
     per_user = rows.where(F.col("_actor").isNotNull()).groupBy(F.col("_actor").alias("user_id")).agg(
         F.count_if(is_purchase()).alias("purchases"),
-        F.count_if(kind == MATCH).alias("matches"),
+        F.count_if(_kind() == MATCH).alias("matches"),
     )
     return per_user.join(lookup.select("user_id"), "user_id", "left_anti")
 
@@ -248,7 +249,7 @@ def unknown_country_activity(events: DataFrame, lookup: DataFrame) -> DataFrame:
 def daily_new_users(events: DataFrame, state: DataFrame) -> DataFrame:
     """Users whose first init falls on a day and who had no saved country."""
     inits = events.where(
-        (kind == INIT) & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
+        (_kind() == INIT) & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
     )
     first = inits.groupBy("user_id").agg(F.min("event_time").alias("_first"))
     new = first.join(state.select("user_id"), "user_id", "left_anti")
@@ -259,7 +260,7 @@ def daily_new_users(events: DataFrame, state: DataFrame) -> DataFrame:
 
 def latest_player_progress(events: DataFrame) -> DataFrame:
     """Each player's latest post-match info; within one match the first player is later."""
-    matches = events.where((kind == MATCH) & F.col("event_time").isNotNull())
+    matches = events.where((_kind() == MATCH) & F.col("event_time").isNotNull())
     sides = F.array(
         F.struct(F.col("user_a").alias("player"), F.col("user_a_postmatch_info").alias("info"), F.lit(1).alias("side")),
         F.struct(F.col("user_b").alias("player"), F.col("user_b_postmatch_info").alias("info"), F.lit(0).alias("side")),

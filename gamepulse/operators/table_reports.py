@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gamepulse.functions.events import INIT, KNOWN_KINDS, MATCH, PURCHASE, UNKNOWN_COUNTRY, money, utc_date
 from gamepulse.operators.decode import EVENT_COLUMNS
 
-kind = F.col("event_type")
+def _kind() -> Column:
+    return F.col("event_type")
 
 
 def row_count(table: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def cents(total: Column) -> Column:
 
 def revenue_by_stored_country(table: DataFrame) -> DataFrame:
     """The sample query as written: purchases grouped by the country stored on them."""
-    agg = table.where(kind == PURCHASE).groupBy("country").agg(
+    agg = table.where(_kind() == PURCHASE).groupBy("country").agg(
         F.sum(money(F.col("purchase_value"))).alias("_rev")
     )
     return agg.select("country", cents(F.col("_rev")).alias("revenue")).orderBy(
@@ -37,7 +38,7 @@ def revenue_by_stored_country(table: DataFrame) -> DataFrame:
 
 
 def matches_by_stored_country(table: DataFrame) -> DataFrame:
-    agg = table.where(kind == MATCH).groupBy("country").agg(F.count(F.lit(1)).alias("match_count"))
+    agg = table.where(_kind() == MATCH).groupBy("country").agg(F.count(F.lit(1)).alias("match_count"))
     return agg.orderBy(F.col("match_count").desc(), F.col("country").asc_nulls_first())
 
 
@@ -46,7 +47,7 @@ def latest_country_from_table(table: DataFrame) -> DataFrame:
 
     NULL times count as oldest; ties go to the greatest country.
     """
-    inits = table.where((kind == INIT) & F.col("user_id").isNotNull() & F.col("country").isNotNull())
+    inits = table.where((_kind() == INIT) & F.col("user_id").isNotNull() & F.col("country").isNotNull())
     order = F.struct(F.col("event_time").isNotNull(), F.col("event_time"), F.col("country"))
     return inits.groupBy("user_id").agg(F.max_by("country", order).alias("country"))
 
@@ -58,7 +59,7 @@ def _attach_country(per_user: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def revenue_by_latest_country(table: DataFrame) -> DataFrame:
-    per_user = table.where(kind == PURCHASE).groupBy("user_id").agg(
+    per_user = table.where(_kind() == PURCHASE).groupBy("user_id").agg(
         F.sum(money(F.col("purchase_value"))).alias("_rev")
     )
     located = _attach_country(per_user, latest_country_from_table(table))
@@ -69,7 +70,7 @@ def revenue_by_latest_country(table: DataFrame) -> DataFrame:
 
 
 def matches_by_latest_country(table: DataFrame) -> DataFrame:
-    per_user = table.where(kind == MATCH).groupBy(F.col("user_a").alias("user_id")).agg(
+    per_user = table.where(_kind() == MATCH).groupBy(F.col("user_a").alias("user_id")).agg(
         F.count(F.lit(1)).alias("_n")
     )
     located = _attach_country(per_user, latest_country_from_table(table))
@@ -99,8 +100,8 @@ def day_range(table: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
 
 
 def daily_active_users(table: DataFrame) -> DataFrame:
-    rows = table.where(kind.isin(*KNOWN_KINDS) & F.col("event_time").isNotNull())
-    actor = F.when(kind == MATCH, F.col("user_a")).otherwise(F.col("user_id"))
+    rows = table.where(_kind().isin(*KNOWN_KINDS) & F.col("event_time").isNotNull())
+    actor = F.when(_kind() == MATCH, F.col("user_a")).otherwise(F.col("user_id"))
     rows = rows.select(utc_date(F.col("event_time")).alias("event_date"), actor.alias("_a"))
     return rows.where(F.col("_a").isNotNull()).groupBy("event_date").agg(
         F.count_distinct("_a").alias("active_users")

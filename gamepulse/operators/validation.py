@@ -128,17 +128,24 @@ def _kind_reasons(fields: list[FieldRule]) -> Column:
 
 
 def validate(raw: DataFrame, contracts: dict[str, list[FieldRule]]) -> DataFrame:
-    """One row per parseable message: position, kind, validity and sorted reasons.
+    """One row per parseable message: position, kind, validity and sorted reasons."""
+    return validation_report(D.parsed_objects(raw), contracts)
+
+
+def validation_report(
+    parsed: DataFrame, contracts: dict[str, list[FieldRule]], keep=("kafka_partition", "kafka_offset")
+) -> DataFrame:
+    """Validity and sorted reasons of parsed messages (``doc`` set), keeping ``keep`` columns.
 
     Each contract path is read from the payload once, with its type tag; the
     reasons of the message's kind are then plain column comparisons. The
     event object itself is always an object here (unparseable payloads and
     other JSON values never reach validation).
     """
-    parsed = D.parsed_objects(raw)
     paths = sorted({f.path for fields in contracts.values() for f in fields if f.path})
     paths = [("event-type",)] + [p for p in paths if p != ("event-type",)]
-    members = D.with_members(parsed, paths, keep=("kafka_partition", "kafka_offset", "doc"))
+    keep = tuple(keep)
+    members = D.with_members(parsed, paths, keep=keep + (() if "doc" in keep else ("doc",)))
     members = members.withColumn(D.slot(()), F.col("doc"))
     kind = J.text_of(F.col(D.slot(("event-type",))), F.col(D.slot(("event-type",)) + "_t"))
     expr = None
@@ -148,11 +155,10 @@ def validate(raw: DataFrame, contracts: dict[str, list[FieldRule]]) -> DataFrame
     unknown = F.array(F.lit(UNKNOWN_KIND))
     reasons = unknown if expr is None else expr.otherwise(unknown)
     out = members.select(
-        "kafka_partition", "kafka_offset", kind.alias("event_type"),
-        F.array_sort(F.array_distinct(reasons)).alias("reasons"),
+        *keep, kind.alias("event_type"), F.array_sort(F.array_distinct(reasons)).alias("reasons"),
     )
     return out.select(
-        "kafka_partition", "kafka_offset", "event_type",
+        *keep, "event_type",
         (F.size("reasons") == 0).alias("is_valid"), "reasons",
     )
 

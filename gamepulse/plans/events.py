@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.functions import json_values as J
@@ -108,3 +110,42 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 def late_event_report(spark: SparkSession, base: str) -> DataFrame:
     return A.late_event_report(I.decoded(spark, base))
+
+
+@dataclass(frozen=True)
+class NormalisedMapId(R.MapId):
+    """A user-defined rule: look a value up after trimming spaces and upper-casing.
+
+    ``" pt"`` and ``"pt"`` then map like ``"PT"``; values with no entry are
+    kept as sent.
+    """
+
+    def value(self, col: Column) -> Column:
+        m = self._map()
+        key = F.upper(F.trim(col.cast("string")))
+        return F.when(F.map_contains_key(m, key), F.element_at(m, key)).otherwise(col.cast("string"))
+
+    def json_value(self, x: Column) -> Column:
+        m = self._map()
+        key = F.upper(F.trim(F.try_variant_get(x, "$", "string")))
+        hit = J.is_string(x) & F.map_contains_key(m, key)
+        return F.when(hit, J.text_variant(F.element_at(m, key))).otherwise(x)
+
+
+R.register_rule(
+    "normalised_map_id",
+    lambda mapping=None, **kw: NormalisedMapId(mapping=R._mapping_pairs(mapping), **kw),
+)
+
+
+def rule_custom(spark: SparkSession, base: str) -> DataFrame:
+    """The configured map_id rule row, run as the user-defined ``normalised_map_id`` type."""
+    I.raw(spark, base)
+    rows = T.clean_rules(spark, base).where(F.col("rule_type") == "map_id").limit(R.MAX_RULES).collect()
+    if not rows:
+        raise ValueError("no map_id rule configured")
+    config = rows[0].asDict(recursive=True)
+    config["rule_type"] = "normalised_map_id"
+    rule = R.build_rule(config)
+    out = R.apply_rules(I.decoded(spark, base), [rule])
+    return out.select("kafka_partition", "kafka_offset", "event_type", "country")

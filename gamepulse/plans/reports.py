@@ -125,6 +125,72 @@ def event_table(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(EVENT_TABLE_VIEW)
 
 
+# DuckDB statements stating the event-table reports over ``landed_events``.
+# Times are UTC instants; ``event_time AT TIME ZONE 'UTC'`` gives the UTC day.
+
+TABLE_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM landed_events"
+
+TABLE_EVENT_DISTRIBUTION_SQL = (
+    "SELECT event_type, count(*) AS events FROM landed_events GROUP BY event_type"
+)
+
+TABLE_REVENUE_BY_STORED_COUNTRY_SQL = """
+SELECT country, CAST(round(sum(CAST(purchase_value AS DECIMAL(38,9))), 2) AS DOUBLE) AS revenue
+FROM landed_events WHERE event_type = 'in-app-purchase'
+GROUP BY country ORDER BY revenue DESC
+"""
+
+TABLE_MATCHES_BY_STORED_COUNTRY_SQL = """
+SELECT country, count(*) AS match_count FROM landed_events
+WHERE event_type = 'match' GROUP BY country ORDER BY match_count DESC
+"""
+
+LATEST_COUNTRY_FROM_TABLE_SQL = """
+SELECT user_id, arg_max(country, (event_time IS NOT NULL, event_time, country)) AS country
+FROM landed_events
+WHERE event_type = 'init' AND user_id IS NOT NULL AND country IS NOT NULL
+GROUP BY user_id
+"""
+
+TABLE_REVENUE_BY_LATEST_COUNTRY_SQL = f"""
+WITH latest AS ({LATEST_COUNTRY_FROM_TABLE_SQL})
+SELECT coalesce(l.country, 'Unknown') AS country,
+       CAST(round(sum(CAST(p.purchase_value AS DECIMAL(38,9))), 2) AS DOUBLE) AS revenue
+FROM landed_events p LEFT JOIN latest l ON p.user_id = l.user_id
+WHERE p.event_type = 'in-app-purchase'
+GROUP BY 1 ORDER BY revenue DESC
+"""
+
+TABLE_MATCHES_BY_LATEST_COUNTRY_SQL = f"""
+WITH latest AS ({LATEST_COUNTRY_FROM_TABLE_SQL})
+SELECT coalesce(l.country, 'Unknown') AS country, count(*) AS match_count
+FROM landed_events m LEFT JOIN latest l ON m.user_a = l.user_id
+WHERE m.event_type = 'match'
+GROUP BY 1 ORDER BY match_count DESC
+"""
+
+TABLE_PARTITION_COUNTS_SQL = """
+SELECT event_type, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date, count(*) AS rows
+FROM landed_events GROUP BY 1, 2
+"""
+
+TABLE_DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date,
+       count(DISTINCT CASE WHEN event_type = 'match' THEN user_a ELSE user_id END) AS active_users
+FROM landed_events
+WHERE event_type IN ('init', 'in-app-purchase', 'match') AND event_time IS NOT NULL
+  AND (CASE WHEN event_type = 'match' THEN user_a ELSE user_id END) IS NOT NULL
+GROUP BY 1
+"""
+
+TABLE_DAY_RANGE_SQL = """
+SELECT event_type, user_id, country, platform, user_a, user_b, winner, game_tier, duration,
+       purchase_value, product_id, event_time
+FROM landed_events
+WHERE CAST(event_time AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2026-02-10' AND DATE '2026-02-16'
+"""
+
+
 def table_row_count(spark: SparkSession, base: str) -> DataFrame:
     return TR.row_count(event_table(spark, base))
 
