@@ -209,22 +209,44 @@ def apply_rules(events: DataFrame, rules: Sequence[Rule], kind: str = "event_typ
     return out
 
 
-def _normalise_user_id(key: Column, x: Column) -> Column:
+def _normalise_user_id(x: Column) -> Column:
     """A non-null ``user-id`` that is not a string becomes its JSON text."""
-    retype = (key == "user-id") & ~J.is_string(x) & (J.json_type(x) != "null")
+    tag = J.type_tag(x)
+    retype = x.isNotNull() & (tag != "STRING") & (tag != "VOID")
     return F.when(retype, J.text_variant(F.to_json(x))).otherwise(x)
 
 
-def clean_json(doc: Column, kind: Column, rules: Sequence[Rule]) -> Column:
-    """The cleaned event object as JSON text, keeping every other key as sent."""
+USER_ID_KEY = "user-id"
 
-    def rewrite(key: Column, x: Column) -> Column:
-        x = _normalise_user_id(key, x)
-        for rule in rules:
-            x = F.when((key == rule.field) & rule.applies(kind), rule.json_value(x)).otherwise(x)
-        return x
 
-    return F.to_json(F.transform_values(J.as_object_map(doc), rewrite))
+def with_clean_json(parsed: DataFrame, kind: Column, rules: Sequence[Rule], name: str = "clean_payload") -> DataFrame:
+    """Add the cleaned event object as JSON text, every other key kept as sent.
+
+    The fields the rules touch are read once and rewritten step by step in
+    their own projections (one per rule, so each step reads the previous
+    value as a column); the object is then rebuilt with those values
+    substituted for their keys. Keys absent from a message stay absent.
+    """
+    doc = F.col("doc")
+    fields = list(dict.fromkeys([USER_ID_KEY] + [r.field for r in rules]))
+    slots = {f: f"_clean_{i}" for i, f in enumerate(fields)}
+    out = parsed.select(
+        "*", kind.alias("_clean_kind"), *[J.member(doc, f).alias(slots[f]) for f in fields]
+    )
+    out = out.withColumn(slots[USER_ID_KEY], _normalise_user_id(F.col(slots[USER_ID_KEY])))
+    for rule in rules:
+        x = F.col(slots[rule.field])
+        applies = rule.applies(F.col("_clean_kind")) & x.isNotNull()
+        out = out.withColumn(slots[rule.field], F.when(applies, rule.json_value(x)).otherwise(x))
+
+    def substitute(key: Column, value: Column) -> Column:
+        expr = None
+        for f in fields:
+            expr = F.when(key == f, F.col(slots[f])) if expr is None else expr.when(key == f, F.col(slots[f]))
+        return expr.otherwise(value)
+
+    cleaned = F.to_json(F.transform_values(J.as_object_map(doc), substitute))
+    return out.withColumn(name, cleaned).drop("_clean_kind", *slots.values())
 
 
 def rule_problems(rules_table: DataFrame) -> DataFrame:

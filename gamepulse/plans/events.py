@@ -79,12 +79,10 @@ def rule_config_check(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_payloads(raw: DataFrame, rules: list[R.Rule]) -> DataFrame:
     """Cleaned JSON text of every parseable message, every other key kept as sent."""
-    parsed = D.parsed_objects(raw)
+    parsed = D.parsed_objects(raw).select("kafka_partition", "kafka_offset", "broker_ts", "doc")
     kind = J.as_text(J.member(F.col("doc"), "event-type"))
-    return parsed.select(
-        "kafka_partition", "kafka_offset", "broker_ts",
-        R.clean_json(F.col("doc"), kind, rules).alias("clean_payload"),
-    )
+    out = R.with_clean_json(parsed, kind, rules)
+    return out.select("kafka_partition", "kafka_offset", "broker_ts", "clean_payload")
 
 
 def validate_contracts(spark: SparkSession, base: str) -> DataFrame:

@@ -50,9 +50,8 @@ class CleanWriter:
                 )
                 bad = bad.unionByName(invalid)
             kind = J.as_text(J.member(F.col("doc"), "event-type"))
-            cleaned = ok.select(
-                "kafka_partition", "kafka_offset", "broker_ts",
-                R.clean_json(F.col("doc"), kind, self.rules).alias("clean_payload"),
+            cleaned = R.with_clean_json(
+                ok.select("kafka_partition", "kafka_offset", "broker_ts", "doc"), kind, self.rules
             )
             ST.write_folder(ST.to_topic_rows(cleaned, "clean_payload"), batch_folder(self.clean_root, batch_id))
             ST.write_folder(bad, batch_folder(self.reject_root, batch_id))
