@@ -68,13 +68,55 @@ class BatchWriter:
         batch.coalesce(1).write.mode("overwrite").parquet(batch_folder(self.root, batch_id))
 
 
-def start(frame: DataFrame, root: str, checkpoint: str, mode: str, trigger: dict | None = None):
+# Since Spark 3.4 a stateful operator drops late rows against the watermark of
+# the previous micro-batch, so that chained stateful operators stay correct.
+# The minute report has one stateful operator and drops rows whose window ends
+# at or before the current watermark (the greatest event time of all earlier
+# triggers minus the lateness); this setting restores that.
+CURRENT_WATERMARK_SETTINGS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+def start(
+    frame: DataFrame,
+    root: str,
+    checkpoint: str,
+    mode: str,
+    trigger: dict | None = None,
+    settings: dict | None = None,
+):
+    """Start a report query writing each micro-batch under ``root``.
+
+    ``settings`` apply to this query only: a streaming query copies the
+    session's settings when it starts, so they are restored right after.
+    """
+    spark = frame.sparkSession
     q = (
         frame.writeStream.outputMode(mode)
         .foreachBatch(BatchWriter(root))
         .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "1 minute"}))
     )
-    return q.trigger(**(trigger or {"processingTime": "1 minute"})).start()
+    settings = settings or {}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return q.start()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def start_minute_metrics(
+    raw_stream: DataFrame, rules, root: str, checkpoint: str,
+    lateness: str = "10 minutes", trigger: dict | None = None,
+):
+    """Start the per-minute metrics report, late rows judged by the current watermark."""
+    frame = minute_metrics_stream(raw_stream, rules, lateness)
+    return start(frame, root, checkpoint, "update", trigger, CURRENT_WATERMARK_SETTINGS)
 
 
 def latest_rows(spark, root: str, keys: list[str]) -> DataFrame:
