@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from gamepulse.functions.events import INIT, UNKNOWN_COUNTRY, arrival_order
 
 
+def is_usable_init() -> Column:
+    """Kind exactly ``init`` with both user and country set (empty text counts)."""
+    return (F.col("event_type") == INIT) & F.col("user_id").isNotNull() & F.col("country").isNotNull()
+
+
 def usable_inits(events: DataFrame) -> DataFrame:
-    return events.where(
-        (F.col("event_type") == INIT)
-        & F.col("user_id").isNotNull()
-        & F.col("country").isNotNull()
-    )
+    return events.where(is_usable_init())
 
 
 def latest_country(events: DataFrame) -> DataFrame:
@@ -126,50 +127,79 @@ def with_lookup_country(activity: DataFrame, lookup: DataFrame, user: str = "use
     ).drop("_lk_user", "_lk_country")
 
 
-def country_as_of_bucket(
-    activity: DataFrame,
+def activity_with_known_country(
     events: DataFrame,
-    bucket_of_init: Column,
-    saved: DataFrame | None = None,
-    user: str = "user_id",
-    bucket: str = "bucket",
+    activity: Column,
+    actor: Column,
+    measures: dict[str, Column],
+    bucket: Column | None = None,
+    bucket_name: str = "bucket",
 ) -> DataFrame:
-    """Attach each activity row's country as known at the end of its bucket.
+    """Per acting user (and bucket): activity measures and the last usable init's country.
+
+    One pass over ``events`` feeds both sides, so the payloads behind them are
+    parsed once: a row is either an activity row (``activity`` true, its user
+    in ``actor``) or a usable init (its user in ``user_id``). Grouping by the
+    user (and the bucket of the row's event time) gives ``_known``, the
+    country of the group's last usable init, NULL when it has none,
+    ``_acts``, the number of activity rows, and every measure, which should
+    ignore init rows. Activity rows whose bucket is NULL are left out; inits
+    with a NULL bucket form their own group, the oldest. The aggregation
+    combines rows inside each task first, so a user with a large share of
+    all events sends one partial row per task and group.
+    """
+    acts = activity if bucket is None else activity & bucket.isNotNull()
+    rows = events.where(is_usable_init() | acts)
+    # After the filter every init row is usable, so the cleaned country is
+    # referenced once more only (each reference repeats the rule chain).
+    init = F.col("event_type") == INIT
+    keys = [F.when(init, F.col("user_id")).otherwise(actor).alias("user_id")]
+    if bucket is not None:
+        keys.append(bucket.alias(bucket_name))
+    return rows.groupBy(*keys).agg(
+        F.max_by(F.when(init, F.col("country")), F.when(init, arrival_order())).alias("_known"),
+        F.count_if(acts).alias("_acts"),
+        *[m.alias(n) for n, m in measures.items()],
+    )
+
 
-    ``activity`` holds one row per (user, bucket, ...) already aggregated; a
-    bucket is a time window, a day or a micro-batch, ordered ascending. The
-    country is that of the user's last usable init in the same or an earlier
-    bucket (inits whose bucket is NULL count as oldest), else the saved
-    country, else Unknown.
+def locate_whole_input(per_user: DataFrame, state: DataFrame) -> DataFrame:
+    """Activity rows of ``activity_with_known_country`` with the merged lookup's country.
 
-    Inits are first reduced to one per (user, bucket), so the per-user scan
-    holds at most two rows per bucket however active the user is.
+    A user's own last usable init wins; else the saved country; else
+    Unknown. Both sides hold one row per user, so the join moves no skew.
     """
-    inits = usable_inits(events).withColumn(bucket, bucket_of_init)
-    last_in_bucket = inits.groupBy(F.col("user_id").alias(user), bucket).agg(
-        F.max_by("country", arrival_order()).alias("_known")
-    )
-    parts = [
-        last_in_bucket.withColumn("_side", F.lit(0)),
-        activity.withColumn("_known", F.lit(None).cast("string")).withColumn("_side", F.lit(1)),
-    ]
-    if saved is not None:
-        parts.append(
-            saved_lookup(saved).select(
-                F.col("user_id").alias(user),
-                F.lit(None).cast(activity.schema[bucket].dataType).alias(bucket),
-                F.col("country").alias("_known"),
-                F.lit(-1).alias("_side"),
-            )
+    saved = saved_lookup(state).select(F.col("user_id").alias("_s_user"), F.col("country").alias("_saved"))
+    acting = per_user.where(F.col("_acts") > 0)
+    joined = acting.join(saved, acting["user_id"] == saved["_s_user"], "left")
+    country = F.coalesce(F.col("_known"), F.col("_saved"), F.lit(UNKNOWN_COUNTRY))
+    return joined.withColumn("country", country).drop("_s_user", "_saved", "_known")
+
+
+def locate_per_bucket(
+    per_bucket: DataFrame, state: DataFrame | None, bucket: str = "bucket"
+) -> DataFrame:
+    """Activity rows of ``activity_with_known_country`` with the country known at the bucket's end.
+
+    The country is that of the user's last usable init in the same or an
+    earlier bucket (NULL buckets oldest), else the saved country, else
+    Unknown. The per-user scan holds one row per bucket the user is active
+    in, however many events those buckets hold.
+    """
+    rows = per_bucket.withColumn("_side", F.lit(0))
+    if state is not None:
+        saved = saved_lookup(state).select(
+            "user_id",
+            F.lit(None).cast(per_bucket.schema[bucket].dataType).alias(bucket),
+            F.col("country").alias("_known"),
+            F.lit(-1).alias("_side"),
         )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p, allowMissingColumns=True)
+        rows = rows.unionByName(saved, allowMissingColumns=True)
     w = (
-        Window.partitionBy(user)
+        Window.partitionBy("user_id")
         .orderBy(F.col(bucket).asc_nulls_first(), F.col("_side"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     known = F.last("_known", ignorenulls=True).over(w)
     out = rows.withColumn("country", F.coalesce(known, F.lit(UNKNOWN_COUNTRY)))
-    return out.where(F.col("_side") == 1).drop("_known", "_side")
+    return out.where((F.col("_side") == 0) & (F.col("_acts") > 0)).drop("_known", "_side")

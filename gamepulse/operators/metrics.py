@@ -201,16 +201,41 @@ def matches_by_country(events: DataFrame, lookup: DataFrame) -> DataFrame:
     return with_country.groupBy("country").agg(F.sum("_n").cast("bigint").alias("match_count"))
 
 
+def _purchase_measures() -> dict[str, Column]:
+    return {"_rev": F.sum(F.when(is_purchase(), money(F.col("purchase_value"))))}
+
+
+def _match_measures() -> dict[str, Column]:
+    return {"_n": F.count_if(_kind() == MATCH)}
+
+
+def revenue_by_country_merged(events: DataFrame, state: DataFrame) -> DataFrame:
+    """Revenue per buyer country, countries from the inits in ``events`` upserted onto ``state``.
+
+    Equal to ``revenue_by_country(events, merge_lookup(state, events))``, in
+    one pass over ``events``: buyers and their inits are grouped together.
+    """
+    per_user = L.activity_with_known_country(events, is_purchase(), F.col("user_id"), _purchase_measures())
+    agg = L.locate_whole_input(per_user, state).groupBy("country").agg(F.sum("_rev").alias("_rev"))
+    return agg.select("country", money_out(F.col("_rev")).alias("revenue"))
+
+
+def matches_by_country_merged(events: DataFrame, state: DataFrame) -> DataFrame:
+    """Matches per first-player country, as ``revenue_by_country_merged`` locates buyers."""
+    per_user = L.activity_with_known_country(events, _kind() == MATCH, F.col("user_a"), _match_measures())
+    return L.locate_whole_input(per_user, state).groupBy("country").agg(
+        F.sum("_n").cast("bigint").alias("match_count")
+    )
+
+
 def revenue_by_country_per_bucket(
     events: DataFrame, bucket: Column, bucket_name: str, saved: DataFrame | None = None
 ) -> DataFrame:
     """Revenue per (bucket, country), each buyer's country as known at the bucket's end."""
-    purchases = events.where(is_purchase()).withColumn(bucket_name, bucket)
-    purchases = purchases.where(F.col(bucket_name).isNotNull())
-    per_user = purchases.groupBy("user_id", bucket_name).agg(
-        F.sum(money(F.col("purchase_value"))).alias("_rev")
+    per = L.activity_with_known_country(
+        events, is_purchase(), F.col("user_id"), _purchase_measures(), bucket, bucket_name
     )
-    located = L.country_as_of_bucket(per_user, events, bucket, saved, bucket=bucket_name)
+    located = L.locate_per_bucket(per, saved, bucket_name)
     agg = located.groupBy(bucket_name, "country").agg(F.sum("_rev").alias("_rev"))
     return agg.select(bucket_name, "country", money_out(F.col("_rev")).alias("revenue"))
 
@@ -219,12 +244,10 @@ def matches_by_country_per_bucket(
     events: DataFrame, bucket: Column, bucket_name: str, saved: DataFrame | None = None
 ) -> DataFrame:
     """Matches per (bucket, country) of the first player as known at the bucket's end."""
-    matches = events.where(_kind() == MATCH).withColumn(bucket_name, bucket)
-    matches = matches.where(F.col(bucket_name).isNotNull())
-    per_user = matches.groupBy(F.col("user_a").alias("user_id"), bucket_name).agg(
-        F.count(F.lit(1)).alias("_n")
+    per = L.activity_with_known_country(
+        events, _kind() == MATCH, F.col("user_a"), _match_measures(), bucket, bucket_name
     )
-    located = L.country_as_of_bucket(per_user, events, bucket, saved, bucket=bucket_name)
+    located = L.locate_per_bucket(per, saved, bucket_name)
     return located.groupBy(bucket_name, "country").agg(
         F.sum("_n").cast("bigint").alias("match_count")
     )
@@ -234,16 +257,26 @@ def day_end_bucket() -> Column:
     return utc_date(F.col("event_time"))
 
 
-def unknown_country_activity(events: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Buyers and first players absent from the lookup, with their activity counts."""
-    rows = events.where(_kind().isin(PURCHASE, MATCH)).withColumn(
-        "_actor", F.when(_kind() == MATCH, F.col("user_a")).otherwise(F.col("user_id"))
-    )
-    per_user = rows.where(F.col("_actor").isNotNull()).groupBy(F.col("_actor").alias("user_id")).agg(
+def unknown_country_activity(events: DataFrame, state: DataFrame) -> DataFrame:
+    """Buyers and first players with no usable init and no saved country, with their counts.
+
+    One pass groups each acting user with their inits; users without a
+    usable init are then checked against the saved lookup.
+    """
+    # After the filter every init row is a usable one, so the cleaned country
+    # is referenced once (each reference would repeat the whole rule chain).
+    acts = _kind().isin(PURCHASE, MATCH)
+    actor = F.when(_kind() == MATCH, F.col("user_a")).otherwise(F.col("user_id"))
+    rows = events.where(L.is_usable_init() | acts)
+    per_user = rows.select(actor.alias("_actor"), "event_type").where(F.col("_actor").isNotNull()).groupBy(
+        F.col("_actor").alias("user_id")
+    ).agg(
         F.count_if(is_purchase()).alias("purchases"),
         F.count_if(_kind() == MATCH).alias("matches"),
+        F.count_if(_kind() == INIT).alias("_inits"),
     )
-    return per_user.join(lookup.select("user_id"), "user_id", "left_anti")
+    unknown = per_user.where(F.col("_inits") == 0)
+    return unknown.join(state.select("user_id"), "user_id", "left_anti").drop("_inits")
 
 
 def daily_new_users(events: DataFrame, state: DataFrame) -> DataFrame:

@@ -44,18 +44,15 @@ def merge_user_country_state(spark: SparkSession, base: str) -> DataFrame:
 
 
 def revenue_by_country(spark: SparkSession, base: str) -> DataFrame:
-    events = I.cleaned(spark, base)
-    return M.revenue_by_country(events, L.merge_lookup(I.saved_state(spark, base), events))
+    return M.revenue_by_country_merged(I.cleaned(spark, base), I.saved_state(spark, base))
 
 
 def matches_by_country(spark: SparkSession, base: str) -> DataFrame:
-    events = I.cleaned(spark, base)
-    return M.matches_by_country(events, L.merge_lookup(I.saved_state(spark, base), events))
+    return M.matches_by_country_merged(I.cleaned(spark, base), I.saved_state(spark, base))
 
 
 def unknown_country_activity(spark: SparkSession, base: str) -> DataFrame:
-    events = I.cleaned(spark, base)
-    return M.unknown_country_activity(events, L.merge_lookup(I.saved_state(spark, base), events))
+    return M.unknown_country_activity(I.cleaned(spark, base), I.saved_state(spark, base))
 
 
 def minute_global_metrics(spark: SparkSession, base: str) -> DataFrame:
