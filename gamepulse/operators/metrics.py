@@ -311,3 +311,22 @@ def latest_player_progress(events: DataFrame) -> DataFrame:
     )
     latest = obs.groupBy(F.col("player").alias("user_id")).agg(F.max_by(value, order).alias("v"))
     return latest.select("user_id", "v.*")
+
+
+def player_win_rates(events: DataFrame) -> DataFrame:
+    """Per player of ``match`` rows, either side: matches played, wins and win rate.
+
+    Each match gives one observation per distinct non-null player, so a
+    match of a user against themself counts once. A win is a match whose
+    winner equals the player exactly. The per-player aggregation combines
+    rows inside each task first, so a player in a large share of all matches
+    sends one partial row per task.
+    """
+    matches = events.where(_kind() == MATCH)
+    players = F.array_distinct(F.array_compact(F.array(F.col("user_a"), F.col("user_b"))))
+    obs = matches.select(F.explode(players).alias("user_id"), "winner")
+    agg = obs.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("winner") == F.col("user_id")).alias("wins"),
+    )
+    return agg.withColumn("win_rate", F.col("wins") / F.col("matches"))

@@ -107,6 +107,11 @@ def match_tier_summary(spark: SparkSession, base: str) -> DataFrame:
     return M.match_tier_summary(I.cleaned(spark, base))
 
 
+def player_win_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Matches, wins and win rate per player, on either side of a match."""
+    return M.player_win_rates(I.cleaned(spark, base))
+
+
 def latest_player_progress(spark: SparkSession, base: str) -> DataFrame:
     return M.latest_player_progress(I.cleaned(spark, base))
 

@@ -148,3 +148,17 @@ def test_country_totals_add_up(spark, data_dir):
 
     n_matches = I.cleaned(spark, base).where("event_type = 'match'").count()
     assert R.matches_by_country(spark, base).agg(F.sum("match_count")).first()[0] == n_matches
+
+
+def test_player_win_rates(spark):
+    ev = events(
+        spark,
+        {"event-type": "match", "time": T0, "user-a": "a", "user-b": "b", "winner": "a"},
+        {"event-type": "match", "time": T0, "user-a": "b", "user-b": "a", "winner": "b"},
+        {"event-type": "match", "time": T0, "user-a": "a", "user-b": "a", "winner": "a"},
+        {"event-type": "match", "time": T0, "user-a": "c", "user-b": None, "winner": "x"},
+        {"event-type": "MATCH", "time": T0, "user-a": "a", "user-b": "b", "winner": "a"},
+        init("a"),
+    )
+    got = {r.user_id: (r.matches, r.wins, round(r.win_rate, 4)) for r in M.player_win_rates(ev).collect()}
+    assert got == {"a": (3, 2, 0.6667), "b": (2, 1, 0.5), "c": (1, 0, 0.0)}
