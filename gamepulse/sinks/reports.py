@@ -15,8 +15,11 @@ def show_report(df: DataFrame, n: int = REPORT_ROWS) -> None:
 def write_single_csv(df: DataFrame, folder: str) -> None:
     """One CSV data file with a header, replacing whatever ``folder`` held.
 
-    NULL and empty text are both written as an empty field. Reports are
-    small, so one output task is enough; row order is kept.
+    NULL and empty text are both written as an empty field. Leading and
+    trailing white space of text is trimmed, as Spark's CSV writer does by
+    default; case, inner spaces and Unicode are kept, and values holding
+    commas or quotes are quoted. Reports are small, so one output task is
+    enough; row order is kept.
     """
     (
         df.coalesce(1)
