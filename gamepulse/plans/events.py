@@ -73,10 +73,31 @@ def table_projection(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rule_config_check(spark: SparkSession, base: str) -> DataFrame:
+    """Every unusable rule of the configured rule table; no rows means usable."""
     I.raw(spark, base)
     return R.rule_problems(T.clean_rules(spark, base))
 
 
+# DuckDB statement of the rule check over ``clean_rules``, for the two
+# built-in rule types.
+RULE_PROBLEMS_SQL = """
+SELECT rule_pos, 'unknown_type' AS problem FROM clean_rules
+WHERE rule_type IS NULL OR rule_type NOT IN ('uppercase', 'map_id')
+UNION ALL
+SELECT rule_pos, 'no_field' FROM clean_rules WHERE field IS NULL OR field = ''
+UNION ALL
+SELECT rule_pos, 'no_mapping' FROM clean_rules
+WHERE rule_type = 'map_id' AND (mapping IS NULL OR len(mapping) = 0)
+UNION ALL
+SELECT rule_pos, 'bad_mapping' FROM (
+    SELECT rule_pos, unnest(mapping) AS e FROM clean_rules WHERE rule_type = 'map_id'
+)
+GROUP BY rule_pos
+HAVING bool_or(e.from_value IS NULL)
+    OR count(DISTINCT e.from_value) < count(DISTINCT e) FILTER (WHERE e.from_value IS NOT NULL)
+"""
+
+
 def clean_payloads(raw: DataFrame, rules: list[R.Rule]) -> DataFrame:
     """Cleaned JSON text of every parseable message, every other key kept as sent."""
     parsed = D.parsed_objects(raw).select("kafka_partition", "kafka_offset", "broker_ts", "doc")

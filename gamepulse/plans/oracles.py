@@ -6,9 +6,11 @@ under their file names; tests compare the Spark job with it.
 
 from __future__ import annotations
 
+from gamepulse.plans import events as E
 from gamepulse.plans import reports as R
 
 ORACLE_SQL = {
+    "rule_config_check": E.RULE_PROBLEMS_SQL,
     "table_row_count": R.TABLE_ROW_COUNT_SQL,
     "table_event_distribution": R.TABLE_EVENT_DISTRIBUTION_SQL,
     "table_revenue_by_country": R.TABLE_REVENUE_BY_STORED_COUNTRY_SQL,

@@ -82,3 +82,26 @@ def test_bad_rules_fail_before_use():
         R.rules_from_configs([{"rule_pos": 1, "rule_type": "lowercase", "field": "country"}])
     with pytest.raises(ValueError):
         R.rules_from_configs([{"rule_pos": 1, "rule_type": "uppercase", "field": ""}])
+
+
+def test_rule_problems_match_sql(spark, tmp_path):
+    import duckdb
+
+    from gamepulse.plans.events import RULE_PROBLEMS_SQL
+
+    rows = [
+        (1, "uppercase", "platform", ["init"], None),
+        (2, "lowercase", "", None, None),
+        (3, "map_id", "country", None, None),
+        (4, "map_id", "country", None, [("PT", "Portugal"), (None, "x")]),
+        (5, "map_id", "country", None, [("PT", "Portugal"), ("PT", "Portugal"), ("PT", "Portugal (PT)")]),
+        (6, "map_id", "country", ["init"], [("PT", "Portugal"), ("NO", "Norway")]),
+    ]
+    table = spark.createDataFrame(rows, RULES_SCHEMA)
+    path = str(tmp_path / "clean_rules.parquet")
+    table.coalesce(1).write.parquet(path)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW clean_rules AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    want = sorted(con.execute(RULE_PROBLEMS_SQL).fetchall())
+    assert sorted(tuple(r) for r in R.rule_problems(table).collect()) == want
+    assert want == [(2, "no_field"), (2, "unknown_type"), (3, "no_mapping"), (4, "bad_mapping"), (5, "bad_mapping")]
