@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose result SQL can state, keyed by job name.
+"""DuckDB SQL stating what the jobs return, for those SQL can state, keyed by job name.
 
 Each statement is a DuckDB query over the input tables registered as views
 under their file names; tests compare the Spark job with it.

@@ -27,6 +27,7 @@ CONTRACT = [
 
 def test_validation_reasons(spark):
     contracts = V.load_contracts(spark.createDataFrame(CONTRACT, CONTRACT_SCHEMA))
+    # Made-up events for the test, each breaking the contract in its own way.
     payloads = [
         '{"event-type":"init","time":1,"user-id":"abc"}',
         '{"event-type":"init","time":-1,"user-id":""}',

@@ -69,6 +69,7 @@ def test_decode_matches_python(spark, data_dir, scale):
 
 
 def test_dirty_payloads(spark):
+    # Made-up payloads for the test, deliberately broken in the ways the topic can be.
     payloads = [
         '{"event-type":"init","time":7,"user-id":42,"country":"PT","platform":"ios"}',
         '{"event-type":"match","time":"7","game-tier":5.0,"duration":1.5,"user-a":42}',

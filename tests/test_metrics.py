@@ -1,4 +1,4 @@
-"""Metric operators on small event sets, including the reference's unit cases."""
+"""Metric operators on small event sets: basic cases, skew, ties and late inits."""
 
 import datetime as dt
 import json
@@ -29,7 +29,7 @@ def match(a, b, t=T0):
     return {"event-type": "match", "time": t, "user-a": a, "user-b": b, "winner": a}
 
 
-def test_daily_distinct_users_reference_cases(spark):
+def test_daily_distinct_users_basic_cases(spark):
     rows = M.daily_distinct_users(events(spark, init("u1"), init("u2"), init("u1"))).collect()
     assert [(r.country, r.platform, r.distinct_users) for r in rows] == [("PT", "ios", 2)]
     rows = M.daily_distinct_users(events(spark, init("u1"), buy("u2", 1.0))).collect()
@@ -72,7 +72,7 @@ def _lookup(spark, pairs):
     return spark.createDataFrame(pairs, "user_id string, country string")
 
 
-def test_revenue_and_matches_by_country_reference_cases(spark):
+def test_revenue_and_matches_by_country_basic_cases(spark):
     lk = _lookup(spark, [("u1", "Portugal"), ("u2", "Brazil"), ("u3", "Brazil")])
     got = {r.country: r.revenue for r in M.revenue_by_country(events(spark, buy("u1", 9.99), buy("u2", 4.99)), lk).collect()}
     assert got == {"Portugal": 9.99, "Brazil": 4.99}
@@ -91,7 +91,7 @@ def test_revenue_and_matches_by_country_reference_cases(spark):
     assert sum(r.match_count for r in got) == 1
 
 
-def test_lookup_merge_reference_cases(spark):
+def test_lookup_merge_basic_cases(spark):
     empty = spark.createDataFrame([], "user_id string, country string, batch_id bigint, updated_at timestamp")
     got = L.merge_lookup(empty, events(spark, init("u1", country="Portugal"), init("u2", country="Brazil")))
     assert sorted(map(tuple, got.collect())) == [("u1", "Portugal"), ("u2", "Brazil")]

@@ -46,6 +46,7 @@ def test_single_rules_are_idempotent(spark):
 
 
 def test_clean_payload_keeps_other_keys(spark):
+    # Made-up payloads for the test; the last one is deliberately not JSON.
     payloads = [
         '{"event-type":"init","time":1,"user-id":42,"country":"pt","platform":"ios","client-version":"1.2","x":{"y":[1,2]}}',
         '{"event-type":"init","time":1,"user-id":null,"country":null}',
