@@ -118,6 +118,19 @@ def merge_state(state: DataFrame, events: DataFrame, batch_id: int, updated_at)
     return merged.select("user_id", "v.country", "v.batch_id", "v.updated_at")
 
 
+def merge_state_incremental(state: DataFrame, events: DataFrame, batch_id: int, updated_at) -> DataFrame:
+    """``merge_state`` for a lookup that already holds one row per user.
+
+    Only users with a usable init in ``events`` change. They are merged with
+    their saved rows; everyone else is copied through an anti-join against
+    that (batch-sized) set of users, so the full lookup is not shuffled.
+    """
+    changed = usable_inits(events).select("user_id").distinct()
+    kept = state.join(changed, "user_id", "left_anti")
+    touched = merge_state(state.join(changed, "user_id", "left_semi"), events, batch_id, updated_at)
+    return kept.select("user_id", "country", "batch_id", "updated_at").unionByName(touched)
+
+
 def with_lookup_country(activity: DataFrame, lookup: DataFrame, user: str = "user_id") -> DataFrame:
     """Attach ``country`` from a one-row-per-user lookup; NULL or unlisted users are Unknown."""
     lk = lookup.select(F.col("user_id").alias("_lk_user"), F.col("country").alias("_lk_country"))

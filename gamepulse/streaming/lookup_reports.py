@@ -41,24 +41,38 @@ class LookupReporter:
         self.report_root = report_root
         self.saved_state = saved_state
 
-    def previous_state(self, spark, batch_id: int) -> DataFrame | None:
+    def previous_state(self, spark, batch_id: int) -> tuple[DataFrame | None, bool]:
+        """The lookup before ``batch_id`` and whether it is a written version.
+
+        Written versions hold one row per user; the saved lookup may repeat
+        a user.
+        """
         earlier = [b for b in complete_batches(spark, self.state_root) if b < batch_id]
         if earlier:
-            return spark.read.parquet(batch_folder(self.state_root, earlier[-1]))
-        return self.saved_state
+            return spark.read.parquet(batch_folder(self.state_root, earlier[-1])), True
+        return self.saved_state, False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prepare_session(spark)
         events = apply_rules(D.decode_wide(batch), self.rules).persist()
         try:
-            prev = self.previous_state(spark, batch_id)
+            prev, deduplicated = self.previous_state(spark, batch_id)
             if prev is None:
                 prev = spark.createDataFrame([], "user_id string, country string, batch_id bigint, updated_at timestamp")
             now = dt.datetime.now(dt.timezone.utc)
-            state = L.merge_state(prev, events, batch_id, now)
+            if deduplicated:
+                state = L.merge_state_incremental(prev, events, batch_id, now)
+            else:
+                state = L.merge_state(prev, events, batch_id, now)
             state.write.mode("overwrite").parquet(batch_folder(self.state_root, batch_id))
             lookup = spark.read.parquet(batch_folder(self.state_root, batch_id)).select("user_id", "country")
+            # Only the batch's own buyers and first players are looked up; the
+            # semi-join keeps the full lookup from being shuffled every batch.
+            actors = events.select(
+                F.when(F.col("event_type") == "match", F.col("user_a")).otherwise(F.col("user_id")).alias("user_id")
+            ).where(F.col("user_id").isNotNull()).distinct()
+            lookup = lookup.join(actors, "user_id", "left_semi")
             reports = {
                 "global_metrics": M.global_metrics(events),
                 "revenue_by_country": M.revenue_by_country(events, lookup),
