@@ -12,6 +12,11 @@ similarity of at least ``percent`` / 100. Steps:
 3. What is left are pairs in a band whose texts are still in different
    components. All of them are compared, so no link is lost to step 2.
 
+Signatures are compared before texts are. A sketch keeps 4 bits of 480 minima;
+pairs whose sketches differ in more places than those of similar texts do, by
+4.5 standard deviations, go no further. This leaves out texts that share only a
+common passage, and the more distant members of a large family of copies.
+
 Candidates are confirmed on the full shingle sets of whole texts. With 40
 bands of 6 rows, a pair at similarity 0.8 is missed once in about 190,000.
 
@@ -26,7 +31,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.llm.components import connected_components
@@ -35,19 +40,44 @@ from gamepulse.llm.storage import Workspace
 from gamepulse.llm.text import common, shingle_set
 
 BANDS, ROWS = 40, 6
+SKETCH_MINIMA = 2 * BANDS * ROWS
+ONES = 0x1111111111111111
+
+
+def _sketch(signature: np.ndarray) -> np.ndarray:
+    """The last 4 bits of each minimum, 16 minima in a value."""
+    bits = (signature & 15).astype(np.uint8)
+    return (bits[::2] << 4 | bits[1::2]).view(np.int64)
+
+
+def _alike(one: str, other: str, percent: int) -> Column:
+    """Whether two sketches differ in no more places than those of similar texts do."""
+    odds = (1 - percent / 100) * 15 / 16
+    most = SKETCH_MINIMA * odds + 4.5 * (SKETCH_MINIMA * odds * (1 - odds)) ** 0.5
+    differing = F.lit(0)
+    for i in range(SKETCH_MINIMA // 16):
+        bits = F.col(one)[i].bitwiseXOR(F.col(other)[i])
+        pairs = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        places = pairs.bitwiseOR(F.shiftrightunsigned(pairs, 2)).bitwiseAND(F.lit(ONES))
+        differing += F.bit_count(places)
+    return differing <= F.lit(most)
 
 
 def _describe(shingle_words: int):
     def run(batches):
-        hasher = MinHasher(BANDS, ROWS)
+        hasher = MinHasher(2 * BANDS, ROWS)  # the second half serves the sketch alone
         for batch in batches:
-            sizes, digests, bands = [], [], []
+            sizes, digests, bands, sketches = [], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text, shingle_words)
                 sizes.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-                bands.append(hasher.band_keys(hasher.signature(shingles)) if len(shingles) else None)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "bands": bands})
+                signature = hasher.signature(shingles) if len(shingles) else None
+                bands.append(None if signature is None else hasher.band_keys(signature)[:BANDS])
+                sketches.append(None if signature is None else _sketch(signature))
+            yield pd.DataFrame(
+                {"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "bands": bands, "sketch": sketches}
+            )
 
     return run
 
@@ -82,13 +112,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     id_type = documents.schema["doc_id"].dataType.simpleString()
     described = space.keep(
         documents.select("doc_id", "text").mapInPandas(
-            _describe(shingle_words), f"doc_id {id_type}, n_shingles long, digest binary, bands array<long>"
+            _describe(shingle_words), f"doc_id {id_type}, n_shingles long, digest binary, bands array<long>, sketch array<long>"
         ),
         "described",
     )
     texts = space.keep(
         described.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-        .groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")),
+        .groupBy("digest").agg(
+            F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"),
+            F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
+        ),
         "texts",
     )
 
@@ -98,13 +131,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         .where("leader != last").drop("last"),
         "shared",
     )
-    members = space.keep(banded.join(shared, "band"), "members")
+    sketches = texts.select("node", "sketch")
+    members = space.keep(banded.join(shared, "band").join(sketches, "node"), "members")
     compared = space.keep(
         documents.select(F.col("doc_id").alias("node"), "text").join(members.select("node").distinct(), "node", "left_semi"),
         "compared",
     )
 
-    stars = members.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    leaders = sketches.select(F.col("node").alias("leader"), F.col("sketch").alias("leader_sketch"))
+    stars = (
+        members.where("node != leader").select("node", "leader", "sketch").distinct()
+        .join(leaders, "leader").where(_alike("sketch", "leader_sketch", percent))
+        .select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    )
     links = space.keep(_links(stars, compared, shingle_words, percent), "star-links")
     groups = connected_components(links, space, "groups")
 
@@ -124,6 +163,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         one.join(other, F.col("one.band") == F.col("other.band"))
         .where("one.component != other.component AND (other.component = other.main OR one.node > other.node)")
         .where(f"100 * least(one.size, other.size) >= {percent} * greatest(one.size, other.size)")
+        .where(_alike("one.sketch", "other.sketch", percent))
         .select(F.greatest("one.node", "other.node").alias("a"), F.least("one.node", "other.node").alias("b"))
         .distinct()
     )
@@ -135,7 +175,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     found = texts.select("digest", "node").join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
     )
-    return described.drop("bands").join(found, "digest", "left").select(
+    return described.join(found, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
