@@ -20,6 +20,8 @@ _LAST_SECOND = 253402300799
 # Money is summed exactly as decimals; doubles come in and go out.
 MONEY_DECIMAL = "decimal(38,9)"
 MONEY_PLACES = 6
+# Larger prices are no money; below it, sums of any number of rows fit the decimal.
+MONEY_LIMIT = 1e18
 
 _BOM = "﻿"
 
@@ -31,11 +33,7 @@ def payload_text(payload: Column) -> Column:
 
 
 def looks_like_object(text: Column) -> Column:
-    """Valid UTF-8 whose first and last non-space characters are braces.
-
-    The JSON parser stops after the first value, so this is what rejects
-    trailing text after an object.
-    """
+    """Valid UTF-8 whose first and last non-space characters are braces."""
     trimmed = F.trim(text, F.lit(JSON_SPACE))
     return F.is_valid_utf8(text) & trimmed.startswith("{") & trimmed.endswith("}")
 
@@ -62,7 +60,8 @@ def acting_user(kind: Column | None = None) -> Column:
 
 
 def money(value: Column) -> Column:
-    return value.cast(MONEY_DECIMAL)
+    """A price as an exact decimal; NULL if it is not a number below MONEY_LIMIT."""
+    return F.when(F.abs(value) < MONEY_LIMIT, value.try_cast(MONEY_DECIMAL))
 
 
 def money_out(total: Column, places: int = MONEY_PLACES) -> Column:

@@ -8,9 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.functions.events import INIT, MATCH, PURCHASE, utc_date
+from gamepulse.functions.events import INIT, MATCH, PURCHASE, money, utc_date
 from gamepulse.operators import decode as D
-from gamepulse.operators.joins import size_checked_broadcast
 
 def _kind() -> Column:
     return F.col("event_type")
@@ -67,42 +66,46 @@ def activity_before_init(events: DataFrame) -> DataFrame:
     return flagged.select("kafka_partition", "kafka_offset", "role", "user_id")
 
 
-def duplicate_deliveries(raw: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """Payload byte strings delivered more than once, with count and first/last arrival.
 
     Payloads are grouped by a SHA-256 digest and length, so the counting
-    shuffle moves a few dozen bytes per message rather than the payload. Only
-    the repeated payloads are then fetched, through a broadcast semi-join
-    when the set of repeated digests is small enough, a shuffle join otherwise.
+    shuffle moves a few dozen bytes per message rather than the payload. One
+    message of each group is then fetched for its payload by its position.
+    Null payloads are left out.
     """
-    keyed = raw.select(
-        F.sha2(F.col("payload"), 256).alias("_digest"),
-        F.length("payload").alias("_len"),
-        "broker_ts",
-        "payload",
-    )
+    position = ["kafka_partition", "kafka_offset"]
     repeated = (
-        keyed.groupBy("_digest", "_len")
+        raw.where(F.col("payload").isNotNull())
+        .groupBy(F.sha2(F.col("payload"), 256), F.length("payload"))
         .agg(
+            F.min(F.struct(*position)).alias("_at"),
             F.count(F.lit(1)).alias("deliveries"),
             F.min("broker_ts").alias("first_broker_ts"),
             F.max("broker_ts").alias("last_broker_ts"),
         )
         .where(F.col("deliveries") >= 2)
+        .select("_at.*", "deliveries", "first_broker_ts", "last_broker_ts")
     )
-    small = size_checked_broadcast(repeated, broadcast_rows)
-    texts = (
-        keyed.join(small.select("_digest", "_len"), ["_digest", "_len"], "left_semi")
-        .groupBy("_digest", "_len")
-        .agg(F.first("payload").alias("payload"))
-    )
-    out = texts.join(repeated, ["_digest", "_len"])
-    return out.select(
+    return raw.select(*position, "payload").join(repeated, position).dropDuplicates(position).select(
         F.make_valid_utf8(F.col("payload").cast("string")).alias("payload_text"),
         "deliveries", "first_broker_ts", "last_broker_ts",
     )
 
 
+def unusable_prices(events: DataFrame) -> DataFrame:
+    """Purchases per UTC day and product whose price is too large to be money.
+
+    Revenue leaves these prices out, as it does missing ones.
+    """
+    price = F.col("purchase_value")
+    return (
+        events.where((F.col("event_type") == PURCHASE) & price.isNotNull() & money(price).isNull())
+        .groupBy(utc_date(F.col("event_time")).alias("event_date"), "product_id")
+        .agg(F.count(F.lit(1)).alias("purchases"))
+    )
+
+
 def late_event_report(events: DataFrame) -> DataFrame:
     """Per broker day: messages, late ones, early ones and the largest delay."""
     timed = events.where(F.col("event_time").isNotNull())

@@ -44,8 +44,17 @@ WIDE_COLUMNS = (
 
 
 def _doc_expr() -> Column:
+    """The payload as a variant, NULL unless it is one JSON object and nothing else.
+
+    The JSON parser stops after the first value. So the text is parsed as the
+    first element of an array that ends with the text's own hash: with anything
+    after the object, the array is malformed or its second element another.
+    """
     text = payload_text(F.col("payload"))
-    return F.when(looks_like_object(text), F.try_parse_json(text))
+    mark = F.xxhash64(text)
+    pair = F.when(looks_like_object(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))))
+    whole = lambda v: F.when(F.try_variant_get(v, "$[1]", "bigint") == mark, F.try_variant_get(v, "$[0]", "variant"))
+    return F.transform(F.array(pair), whole)[0]  # a lambda, so that the text is parsed once
 
 
 def parse_messages(raw: DataFrame) -> DataFrame:

@@ -22,10 +22,6 @@ from pyspark.sql import functions as F
 
 from gamepulse.functions import json_values as J
 
-# Rule configurations are a handful of rows read once on the driver; a table
-# far above this is a mistake, not a configuration.
-MAX_RULES = 1000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -175,9 +171,7 @@ def rules_from_configs(configs: Iterable[dict]) -> list[Rule]:
 
 def load_rules(rules_table: DataFrame) -> list[Rule]:
     """Read the rule table once, on the driver, into ordered rules."""
-    rows = rules_table.orderBy("rule_pos").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} cleaning rules configured")
+    rows = rules_table.orderBy("rule_pos").collect()
     return rules_from_configs(r.asDict(recursive=True) for r in rows)
 
 
@@ -238,6 +232,8 @@ def with_clean_json(parsed: DataFrame, kind: Column, rules: Sequence[Rule], name
         x = F.col(slots[rule.field])
         applies = rule.applies(F.col("_clean_kind")) & x.isNotNull()
         out = out.withColumn(slots[rule.field], F.when(applies, rule.json_value(x)).otherwise(x))
+        if rule.field == "event-type":
+            out = out.withColumn("_clean_kind", J.as_text(F.col(slots[rule.field])))
 
     def substitute(key: Column, value: Column) -> Column:
         expr = None
@@ -249,14 +245,16 @@ def with_clean_json(parsed: DataFrame, kind: Column, rules: Sequence[Rule], name
     return out.withColumn(name, cleaned).drop("_clean_kind", *slots.values())
 
 
+BUILT_IN_TYPES = ("uppercase", "map_id")
+
+
 def rule_problems(rules_table: DataFrame) -> DataFrame:
     """Every unusable rule of a rule table, as ``(rule_pos, problem)`` rows.
 
-    Problems: ``unknown_type``, ``no_field``, ``no_mapping`` (a map_id rule
+    Problems: ``unknown_type`` (not one of the built-in types), ``no_field``, ``no_mapping`` (a map_id rule
     without entries), ``bad_mapping`` (an entry without a key, or a key mapped
     to two different values).
     """
-    known = registered_rule_types()
     r = rules_table
     is_map = F.col("rule_type") == "map_id"
     entries = F.coalesce(F.col("mapping"), F.array())
@@ -265,7 +263,7 @@ def rule_problems(rules_table: DataFrame) -> DataFrame:
     pairs = F.array_distinct(F.filter(entries, lambda e: e["from_value"].isNotNull()))
     conflicting = F.size(F.array_distinct(keys)) < F.size(pairs)
     checks = [
-        ("unknown_type", ~F.coalesce(F.col("rule_type").isin(known), F.lit(False))),
+        ("unknown_type", ~F.coalesce(F.col("rule_type").isin(*BUILT_IN_TYPES), F.lit(False))),
         ("no_field", F.col("field").isNull() | (F.col("field") == "")),
         ("no_mapping", is_map & (F.col("mapping").isNull() | (F.size(entries) == 0))),
         ("bad_mapping", is_map & (null_key | conflicting)),

@@ -25,9 +25,6 @@ from gamepulse.operators import decode as D
 
 UNKNOWN_KIND = "unknown_kind"
 
-# A contract table far beyond this is not a contract.
-MAX_CONTRACT_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class FieldRule:
@@ -46,9 +43,7 @@ class FieldRule:
 
 
 def load_contracts(contract_table: DataFrame) -> dict[str, list[FieldRule]]:
-    rows = contract_table.limit(MAX_CONTRACT_ROWS + 1).collect()
-    if len(rows) > MAX_CONTRACT_ROWS:
-        raise ValueError(f"more than {MAX_CONTRACT_ROWS} contract rows")
+    rows = contract_table.collect()
     contracts: dict[str, dict[str, FieldRule]] = defaultdict(dict)
     for r in rows:
         path = tuple(p for p in (r["field_path"] or "").split(".") if p)

@@ -124,6 +124,10 @@ def audit_activity_before_init(spark: SparkSession, base: str) -> DataFrame:
     return A.activity_before_init(I.decoded(spark, base))
 
 
+def unusable_prices(spark: SparkSession, base: str) -> DataFrame:
+    return A.unusable_prices(I.decoded(spark, base))
+
+
 def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
     return A.duplicate_deliveries(I.raw(spark, base))
 
@@ -161,7 +165,7 @@ R.register_rule(
 def rule_custom(spark: SparkSession, base: str) -> DataFrame:
     """The configured map_id rule row, run as the user-defined ``normalised_map_id`` type."""
     I.raw(spark, base)
-    rows = T.clean_rules(spark, base).where(F.col("rule_type") == "map_id").limit(R.MAX_RULES).collect()
+    rows = T.clean_rules(spark, base).where(F.col("rule_type") == "map_id").orderBy("rule_pos").collect()
     if not rows:
         raise ValueError("no map_id rule configured")
     config = rows[0].asDict(recursive=True)

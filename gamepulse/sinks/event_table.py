@@ -23,8 +23,9 @@ def ensure_table(spark: SparkSession, name: str, location: str) -> None:
     Parquet tables cannot partition by a transform, so the UTC day is a
     column of its own (``event_date``), filled from ``event_time``.
     """
-    if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    namespace = name.rpartition(".")[0]
+    if namespace:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({TABLE_DDL}) USING parquet "
         f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{location}'"
@@ -42,10 +43,18 @@ def table_rows(events: DataFrame) -> DataFrame:
 def replace_partitions(spark: SparkSession, events: DataFrame, name: str) -> None:
     """Write the rows, replacing only the (kind, day) partitions they touch.
 
-    Rows are clustered by partition first, so each partition gets few files.
+    Rows are gathered by partition first, so each partition gets few files; a
+    partition with very many rows is split over tasks. The overwrite mode is a
+    session setting, because ``insertInto`` ignores it as a writer option.
     """
-    rows = table_rows(events).repartition(*PARTITION_COLUMNS)
-    rows.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    rows = table_rows(events).hint("rebalance", *PARTITION_COLUMNS)
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        rows.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 # Rows printed by the batch report.
 REPORT_ROWS = 100
 
+KEEP_SPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def show_report(df: DataFrame, n: int = REPORT_ROWS) -> None:
     df.show(n, truncate=False)
@@ -15,10 +17,8 @@ def show_report(df: DataFrame, n: int = REPORT_ROWS) -> None:
 def write_single_csv(df: DataFrame, folder: str) -> None:
     """One CSV data file with a header, replacing whatever ``folder`` held.
 
-    NULL and empty text are both written as an empty field. Leading and
-    trailing white space of text is trimmed, as Spark's CSV writer does by
-    default; case, inner spaces and Unicode are kept, and values holding
-    commas or quotes are quoted. Reports are small, so one output task is
+    NULL and empty text are both written as an empty field. Other text is kept
+    as it is; values holding commas, quotes or line breaks are quoted. Reports are small, so one output task is
     enough; row order is kept.
     """
     (
@@ -27,9 +27,10 @@ def write_single_csv(df: DataFrame, folder: str) -> None:
         .option("header", True)
         .option("emptyValue", "")
         .option("nullValue", "")
+        .options(**KEEP_SPACE)
         .csv(folder)
     )
 
 
 def read_csv_report(spark, folder: str, schema: str) -> DataFrame:
-    return spark.read.option("header", True).schema(schema).csv(folder)
+    return spark.read.option("header", True).option("multiLine", True).options(**KEEP_SPACE).schema(schema).csv(folder)

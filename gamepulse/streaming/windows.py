@@ -23,27 +23,43 @@ from gamepulse.operators.metrics import revenue_total
 from gamepulse.operators.rules import apply_rules
 from gamepulse.streaming.storage import batch_folder
 
+USER_SLOTS = 64
+
+
 def _kind() -> Column:
     return F.col("event_type")
 
 
 def minute_metrics_stream(raw_stream: DataFrame, rules, lateness: str = "10 minutes") -> DataFrame:
-    """Streaming frame of per-minute purchase count, revenue and distinct active users."""
+    """Streaming frame of per-minute purchase count, revenue and distinct active users.
+
+    A minute's users are dealt over slots, each a state row of its own, so that
+    no state row holds all users of a minute.
+    """
     events = apply_rules(D.decode_wide(raw_stream), rules)
     rows = events.where(_kind().isin(*KNOWN_KINDS) & F.col("event_time").isNotNull())
     rows = rows.withWatermark("event_time", lateness)
     purchase = _kind() == PURCHASE
-    agg = rows.groupBy(F.window("event_time", "1 minute").alias("w")).agg(
+    slot = F.pmod(F.xxhash64(acting_user()), F.lit(USER_SLOTS))
+    agg = rows.groupBy(F.window("event_time", "1 minute").alias("w"), slot.alias("slot")).agg(
         F.count_if(purchase).alias("purchase_count"),
-        F.sum(F.when(purchase, money(F.col("purchase_value")))).alias("_rev"),
+        F.sum(F.when(purchase, money(F.col("purchase_value")))).alias("revenue"),
         # Exact distinct count; the set lives only until the watermark passes the window.
-        F.collect_set(acting_user()).alias("_users"),
+        F.size(F.collect_set(acting_user())).cast("bigint").alias("distinct_users"),
+    )
+    return agg.select(F.col("w.start").alias("window_start"), "slot", "purchase_count", "revenue", "distinct_users")
+
+
+def read_minute_metrics(spark, root: str) -> DataFrame:
+    """The per-minute report: the newest row of each minute and slot of users, added up."""
+    total = latest_rows(spark, root, ["window_start", "slot"]).groupBy("window_start").agg(
+        F.sum("purchase_count").alias("purchase_count"),
+        F.sum("revenue").alias("_rev"),
+        F.sum("distinct_users").alias("distinct_users"),
     )
-    return agg.select(
-        F.col("w.start").alias("window_start"),
-        "purchase_count",
-        revenue_total(F.col("purchase_count"), F.col("_rev")).alias("total_revenue"),
-        F.size("_users").cast("bigint").alias("distinct_users"),
+    return total.select(
+        "window_start", "purchase_count",
+        revenue_total(F.col("purchase_count"), F.col("_rev")).alias("total_revenue"), "distinct_users",
     )
 
 
@@ -65,7 +81,7 @@ class BatchWriter:
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(batch_folder(self.root, batch_id))
+        batch.write.mode("overwrite").parquet(batch_folder(self.root, batch_id))
 
 
 # Since Spark 3.4 a stateful operator drops late rows against the watermark of

@@ -108,3 +108,10 @@ def test_normalize_user_id(spark):
     ]
     got = [r.user_id for r in D.user_id_text(raw_frame(spark, payloads)).orderBy("kafka_offset").collect()]
     assert got == ["42", "-1", "Ab ", None, None, "1.5", '{"a":1}', "true"]
+
+
+def test_text_after_the_object_is_refused(spark):
+    # Deliberately malformed payloads.
+    payloads = ['{"event-type":"init"} {"b":2}', '{"event-type":"init"} x}', '{"event-type":"init"},{}', '{"a":1},5],{}', ' {"event-type":"init"} \n']
+    assert [r.event_type for r in D.decode_wide(raw_frame(spark, payloads)).collect()] == ["init"]
+    assert D.unparseable(raw_frame(spark, payloads)).count() == 4

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gamepulse.operators import decode as D
 from gamepulse.operators import lookup as L
 from gamepulse.operators import metrics as M
+from gamepulse.operators.audits import unusable_prices
 from tests.conftest import T0, raw_frame
 
 DAY0 = 1704067200  # 2024-01-01 00:00:00 UTC
@@ -29,80 +30,46 @@ def match(a, b, t=T0):
     return {"event-type": "match", "time": t, "user-a": a, "user-b": b, "winner": a}
 
 
-def test_daily_distinct_users_basic_cases(spark):
-    rows = M.daily_distinct_users(events(spark, init("u1"), init("u2"), init("u1"))).collect()
-    assert [(r.country, r.platform, r.distinct_users) for r in rows] == [("PT", "ios", 2)]
-    rows = M.daily_distinct_users(events(spark, init("u1"), buy("u2", 1.0))).collect()
-    assert [r.distinct_users for r in rows] == [1]
-    rows = M.daily_distinct_users(
-        events(spark, init("u1", country="PT", platform="ios"), init("u2", country="US", platform="android"),
-               init("u3", country="PT", platform="android"))
-    ).collect()
-    assert [(r.country, r.platform, r.distinct_users) for r in rows] == [
-        ("PT", "android", 1), ("PT", "ios", 1), ("US", "android", 1)]
-    rows = M.daily_distinct_users(events(spark, init("u1"), init("u1", t=T0 + 86400))).collect()
-    assert [r.distinct_users for r in rows] == [1, 1]
-
-
-def test_utc_day_boundary_and_null_groups(spark):
-    rows = M.daily_distinct_users(
-        events(spark, init("u1", t=1700006399), init("u1", t=1700006400), init(None), {"event-type": "init", "user-id": "u9"})
-    ).collect()
-    dates = [(r.event_date, r.distinct_users) for r in rows]
-    assert dates[0] == (None, 1)
-    assert (dt.date(2023, 11, 14), 1) in dates and (dt.date(2023, 11, 15), 1) in dates
-
-
-def test_global_metrics(spark):
-    r = M.global_metrics(events(spark, buy("u1", 1.0), buy("u2", 2.0), init("u1"))).first()
-    assert r.purchase_count == 2
-    r = M.global_metrics(events(spark, buy("u1", 9.99), buy("u1", 0.01))).first()
-    assert abs(r.total_revenue - 10.0) < 1e-9
-    r = M.global_metrics(events(spark, buy("u1", 1.0), init("u1"), match("u2", "u3"))).first()
-    assert r.distinct_users == 2
-    r = M.global_metrics(events(spark, init("u1"))).collect()
-    assert [(x.purchase_count, x.total_revenue) for x in r] == [(0, 0.0)]
-    empty = events(spark, init("u1")).where("false")
-    assert [tuple(x) for x in M.global_metrics(empty).collect()] == [(0, 0.0, 0)]
-    r = M.global_metrics(events(spark, {"event-type": "in-app-purchase", "user-id": "u1", "time": T0})).first()
-    assert r.purchase_count == 1 and r.total_revenue is None
-
-
-def _lookup(spark, pairs):
-    return spark.createDataFrame(pairs, "user_id string, country string")
-
-
-def test_revenue_and_matches_by_country_basic_cases(spark):
-    lk = _lookup(spark, [("u1", "Portugal"), ("u2", "Brazil"), ("u3", "Brazil")])
-    got = {r.country: r.revenue for r in M.revenue_by_country(events(spark, buy("u1", 9.99), buy("u2", 4.99)), lk).collect()}
-    assert got == {"Portugal": 9.99, "Brazil": 4.99}
-    lk2 = _lookup(spark, [("u1", "Portugal"), ("u2", "Portugal")])
-    got = M.revenue_by_country(events(spark, buy("u1", 5.0), buy("u2", 3.0)), lk2).collect()
-    assert [(r.country, r.revenue) for r in got] == [("Portugal", 8.0)]
-    got = M.revenue_by_country(events(spark, buy("u9", 3.5)), lk).collect()
-    assert [(r.country, r.revenue) for r in got] == [("Unknown", 3.5)]
-    got = M.revenue_by_country(events(spark, buy("u1", 5.0), init("u1")), lk).collect()
-    assert [(r.country, r.revenue) for r in got] == [("Portugal", 5.0)]
-    got = {r.country: r.match_count for r in M.matches_by_country(events(spark, match("u1", "u2"), match("u3", "u1")), lk).collect()}
-    assert got == {"Portugal": 1, "Brazil": 1}
-    got = M.matches_by_country(events(spark, match("u9", "u1")), lk).collect()
-    assert [(r.country, r.match_count) for r in got] == [("Unknown", 1)]
-    got = M.matches_by_country(events(spark, match("u1", "u2"), buy("u1", 1.0)), lk).collect()
-    assert sum(r.match_count for r in got) == 1
-
-
-def test_lookup_merge_basic_cases(spark):
-    empty = spark.createDataFrame([], "user_id string, country string, batch_id bigint, updated_at timestamp")
-    got = L.merge_lookup(empty, events(spark, init("u1", country="Portugal"), init("u2", country="Brazil")))
-    assert sorted(map(tuple, got.collect())) == [("u1", "Portugal"), ("u2", "Brazil")]
-    got = L.merge_lookup(empty, events(spark, buy("u1", 1.0), init("u2")))
-    assert [r.user_id for r in got.collect()] == ["u2"]
-    s1 = L.merge_state(empty, events(spark, init("u1", country="Portugal")), 0, dt.datetime(2024, 1, 1))
-    s2 = L.merge_state(s1, events(spark, init("u2", country="Brazil")), 1, dt.datetime(2024, 1, 2))
-    assert sorted((r.user_id, r.country) for r in s2.collect()) == [("u1", "Portugal"), ("u2", "Brazil")]
-    s3 = L.merge_state(s2, events(spark, init("u1", country="Germany")), 2, dt.datetime(2024, 1, 3))
-    assert sorted((r.user_id, r.country, r.batch_id) for r in s3.collect()) == [
-        ("u1", "Germany", 2), ("u2", "Brazil", 1)]
+def _launch_weekend():
+    """Made-up telemetry over midnight UTC: a redelivery, a null user, a refund, a missing and an absurd price."""
+    eve = DAY0 + 86400 - 30
+    return [
+        init("ana", eve, "Norway", "IOS"), init("ana", eve, "Norway", "IOS"), init("ana", DAY0 + 86400, "Chile", "IOS"),
+        init("bo", eve, "Norway", "IOS"), init(None, eve, "Norway", "IOS"), init("cy", eve, None, "ANDROID"),
+        buy("ana", 12.25, eve + 1), buy("ana", 12.25, eve + 1), buy("bo", -2.5, eve + 2), buy("bo", None, eve + 3),
+        buy("bo", 1e30, eve + 4), buy(None, 7.0, eve + 5), buy("dee", 3.0, eve + 6),
+        match("bo", "ana", eve + 7), match("cy", "bo", eve + 8), match("dee", "dee", eve + 9),
+    ]
+
+
+def test_distinct_users_of_a_day_by_country_and_platform(spark):
+    rows = M.daily_distinct_users(events(spark, *_launch_weekend())).collect()
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    assert sorted(map(tuple, rows), key=str) == sorted([
+        (first, "Norway", "IOS", 2), (first, None, "ANDROID", 1), (second, "Chile", "IOS", 1),
+    ], key=str)
+
+
+def test_totals_count_every_purchase_and_leave_out_absurd_prices(spark):
+    seen = events(spark, *_launch_weekend())
+    assert tuple(M.global_metrics(seen).first()) == (7, 12.25 * 2 - 2.5 + 7.0 + 3.0, 4)
+    assert [(r.product_id, r.purchases) for r in unusable_prices(seen).collect()] == [("coins_100", 1)]
+    assert tuple(M.global_metrics(seen.where("false")).first()) == (0, 0.0, 0)
+    assert M.global_metrics(seen.where("purchase_value > 1e20")).first().total_revenue is None
+
+
+def test_activity_goes_to_the_country_of_the_lookup(spark):
+    seen = events(spark, *_launch_weekend())
+    lookup = spark.createDataFrame([("ana", "Chile"), ("bo", "Norway"), ("eve", "Kenya")], "user_id string, country string")
+    assert dict(map(tuple, M.revenue_by_country(seen, lookup).collect())) == {"Chile": 24.5, "Norway": -2.5, "Unknown": 10.0}
+    assert dict(map(tuple, M.matches_by_country(seen, lookup).collect())) == {"Norway": 1, "Unknown": 2}
+
+
+def test_lookup_follows_the_newest_country_over_batches(spark):
+    state = spark.createDataFrame([], "user_id string, country string, batch_id bigint, updated_at timestamp")
+    for batch, evs in enumerate([_launch_weekend(), [buy("bo", 1.0)], [init("bo", DAY0 + 99_999, "Peru"), init("fay", DAY0, "Mali")]]):
+        state = L.merge_state(state, events(spark, *evs), batch, dt.datetime(2024, 1, 1 + batch))
+    assert sorted((r.user_id, r.country, r.batch_id) for r in state.collect()) == [("ana", "Chile", 0), ("bo", "Peru", 2), ("fay", "Mali", 2)]
 
 
 def test_saved_lookup_tie_break(spark):

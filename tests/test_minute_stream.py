@@ -40,6 +40,6 @@ def test_watermark_of_earlier_triggers(spark, tmp_path):
         trigger={"availableNow": True},
     )
     q.awaitTermination()
-    got = sorted(r.window_start for r in windows.latest_rows(spark, str(tmp_path / "out"), ["window_start"]).collect())
+    got = sorted(r.window_start for r in windows.read_minute_metrics(spark, str(tmp_path / "out")).collect())
     starts = [int(w.replace(tzinfo=dt.timezone.utc).timestamp()) - BASE for w in got]
     assert starts == [3000, 3600]
