@@ -157,20 +157,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         ).where("low != high").select("band", "main"),
         "open-bands",
     )
-    rest = space.keep(placed.join(open_bands, "band"), "rest")
+    still_open = space.keep(placed.join(open_bands, "band"), "still-open")
+    own_bands = still_open.groupBy("node").agg(F.collect_list("band").alias("own_bands"))  # at most BANDS
+    rest = space.keep(still_open.join(own_bands, "node"), "rest")
     one, other = rest.where("component != main").alias("one"), rest.where("node != leader").alias("other")
     pairs = (
         one.join(other, F.col("one.band") == F.col("other.band"))
         .where("one.component != other.component AND (other.component = other.main OR one.node > other.node)")
         .where(f"100 * least(one.size, other.size) >= {percent} * greatest(one.size, other.size)")
         .where(_alike("one.sketch", "other.sketch", percent))
+        # a pair that shares several bands is taken in one of them
+        .where(F.array_min(F.array_intersect("one.own_bands", "other.own_bands")) == F.col("one.band"))
         .select(F.greatest("one.node", "other.node").alias("a"), F.least("one.node", "other.node").alias("b"))
         .distinct()
     )
     more = space.keep(_links(pairs, compared, shingle_words, percent), "more-links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), space, "all-groups")
-    space.drop("shared", "members", "compared", "placed", "open-bands", "rest")
+    space.drop("shared", "members", "compared", "placed", "open-bands", "still-open", "rest")
 
     found = texts.select("digest", "node").join(groups, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
