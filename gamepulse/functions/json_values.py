@@ -111,9 +111,16 @@ def as_text(x: Column) -> Column:
     return text_of(x, type_tag(x))
 
 
-def as_json_text(x: Column) -> Column:
-    """Compact JSON text of a value: a string as is, anything else serialised."""
-    return F.when(is_string(x), F.try_variant_get(x, "$", "string")).otherwise(F.to_json(x))
+def json_text_of(x: Column, s: Column) -> Column:
+    """Compact JSON text of a value: a string as is, anything else serialised.
+
+    Spark writes ``5.0`` as ``5``. The tag tells them apart, so the fraction is
+    put back, for numbers of up to 18 digits.
+    """
+    zero_fraction = s.startswith("DECIMAL(") & s.endswith(",0)") & ~_wide_integer(s)
+    return F.when(s == "STRING", F.try_variant_get(x, "$", "string")).otherwise(
+        F.concat(F.to_json(x), F.when(zero_fraction, ".0").otherwise(""))
+    )
 
 
 def as_object_map(x: Column) -> Column:

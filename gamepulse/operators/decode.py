@@ -190,5 +190,4 @@ def user_id_text(raw: DataFrame) -> DataFrame:
     """
     members = with_members(parsed_objects(raw), [("user-id",)], POSITION)
     x, t = _m(("user-id",))
-    text = F.when(t == "STRING", F.try_variant_get(x, "$", "string")).when(t != "VOID", F.to_json(x))
-    return members.select(*POSITION, text.alias("user_id"))
+    return members.select(*POSITION, F.when(t != "VOID", J.json_text_of(x, t)).alias("user_id"))

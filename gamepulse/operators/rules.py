@@ -207,7 +207,7 @@ def _normalise_user_id(x: Column) -> Column:
     """A non-null ``user-id`` that is not a string becomes its JSON text."""
     tag = J.type_tag(x)
     retype = x.isNotNull() & (tag != "STRING") & (tag != "VOID")
-    return F.when(retype, J.text_variant(F.to_json(x))).otherwise(x)
+    return F.when(retype, J.text_variant(J.json_text_of(x, tag))).otherwise(x)
 
 
 USER_ID_KEY = "user-id"

@@ -105,9 +105,10 @@ def test_normalize_user_id(spark):
     payloads = [
         '{"user-id": 42}', '{"user-id": -1}', '{"user-id": "Ab "}', '{"user-id": null}',
         '{}', '{"user-id": 1.5}', '{"user-id": {"a": 1}}', '{"event-type": "x", "user-id": true}',
+        '{"user-id": 5.0}', '{"user-id": 100.00}', '{"user-id": 12345678901234567890}',
     ]
     got = [r.user_id for r in D.user_id_text(raw_frame(spark, payloads)).orderBy("kafka_offset").collect()]
-    assert got == ["42", "-1", "Ab ", None, None, "1.5", '{"a":1}', "true"]
+    assert got == ["42", "-1", "Ab ", None, None, "1.5", '{"a":1}', "true", "5.0", "100.0", "12345678901234567890"]
 
 
 def test_text_after_the_object_is_refused(spark):
