@@ -26,8 +26,12 @@ def start(
     checkpoint: str,
     trigger: dict | None = None,
 ):
-    """Create the table if missing and start the two append queries."""
+    """Create the table if missing and start the two append queries.
+
+    Rows go to the folder registered for the table; ``location`` is where a new one is made.
+    """
     ET.ensure_table(spark, table, location)
+    ET.check_stream_load(spark, table, f"{checkpoint}/table")
     trigger = trigger or {"processingTime": "30 seconds"}
     rows = ET.table_rows(apply_rules(D.decode_wide(raw_stream), rules))
     to_table = (
@@ -35,7 +39,7 @@ def start(
         .partitionBy(*ET.PARTITION_COLUMNS)
         .option("checkpointLocation", f"{checkpoint}/table")
         .trigger(**trigger)
-        .start(location)
+        .start(ET.table_location(spark, table))
     )
     rejects = (
         D.unparseable(raw_stream).writeStream.format("parquet")
@@ -48,6 +52,4 @@ def start(
 
 def read_loaded(spark: SparkSession, location: str) -> DataFrame:
     """The table's committed rows (read through the sink's commit log)."""
-    from gamepulse.operators.decode import EVENT_COLUMNS
-
-    return spark.read.parquet(location).select(*EVENT_COLUMNS, "event_date")
+    return spark.read.parquet(location).select(*D.EVENT_COLUMNS, "event_date")
