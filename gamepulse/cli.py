@@ -9,6 +9,8 @@ Jobs:
 
 * ``clean``: batch cleaning of the whole topic into a clean folder, with
   unparseable payloads in a reject folder.
+* ``validate``: batch check against the contracts; valid, invalid and
+  unparseable messages go to a folder each.
 * ``backfill``: batch load of the whole topic into the partitioned event
   table, replacing the (kind, day) partitions it writes.
 * ``report``: any batch report over a folder of input tables, written as
@@ -115,6 +117,11 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--out", required=True)
     p.add_argument("--rejects", required=True)
 
+    p = sub.add_parser("validate", help="sort the raw topic into valid, invalid and unparseable messages")
+    _source_args(p)
+    p.add_argument("--contracts", required=True, help="contract table folder")
+    p.add_argument("--out", required=True, help="new folder; one subfolder for each outcome")
+
     p = sub.add_parser("backfill", help="load the whole raw topic into the event table")
     _source_args(p)
     p.add_argument("--rules", required=True)
@@ -167,6 +174,10 @@ def run(args: argparse.Namespace, spark: SparkSession):
         else:
             df.write.mode("overwrite").parquet(args.out)
         return None
+    if args.job == "validate":
+        contracts = V.load_contracts(spark.read.parquet(args.contracts))
+        O.validate_topic_batch(read_raw_topic(spark, args.source, args.format, opts), contracts, args.out)
+        return None
     rules = _rules(spark, args.rules)
     if args.job == "clean":
         O.clean_topic_batch(spark, read_raw_topic(spark, args.source, args.format, opts), rules, args.out, args.rejects)

@@ -158,6 +158,18 @@ def validation_report(
     )
 
 
+def sort_by_outcome(raw: DataFrame, contracts: dict[str, list[FieldRule]]) -> DataFrame:
+    """Every message with its payload, reasons and ``outcome``: valid, invalid or unparseable."""
+    keep = ("kafka_partition", "kafka_offset", "broker_ts", "payload", "doc")
+    report = validation_report(D.parse_messages(raw), contracts, keep)
+    unparseable = F.col("doc").isNull()
+    return report.select(
+        *keep[:-1], "event_type",
+        F.when(unparseable, F.array(F.lit("unparseable"))).otherwise(F.col("reasons")).alias("reasons"),
+        F.when(unparseable, "unparseable").when(F.col("is_valid"), "valid").otherwise("invalid").alias("outcome"),
+    )
+
+
 def violation_summary(report: DataFrame) -> DataFrame:
     """Messages per (event kind, reason) from a validation report."""
     return (

@@ -5,6 +5,7 @@ import json
 from gamepulse.operators import audits as A
 from gamepulse.operators import decode as D
 from gamepulse.operators import validation as V
+from gamepulse.plans.outputs import validate_topic_batch
 from tests.conftest import raw_frame
 
 CONTRACT_SCHEMA = (
@@ -57,6 +58,19 @@ def test_validation_reasons(spark):
     ]
 
 
+def test_validated_topic_holds_every_message_once(spark, tmp_path):
+    contracts = V.load_contracts(spark.createDataFrame(CONTRACT, CONTRACT_SCHEMA))
+    # Made-up messages: one valid, two invalid, two that are no JSON object.
+    payloads = ['{"event-type":"init","time":1,"user-id":"abc"}', '{"event-type":"init","time":1}', "{}", "[1]", "{broken"]
+    validate_topic_batch(raw_frame(spark, payloads), contracts, str(tmp_path / "messages"))
+    rows = spark.read.parquet(str(tmp_path / "messages")).orderBy("kafka_offset").collect()
+    assert [r.payload.decode() for r in rows] == payloads
+    assert [(r.outcome, r.reasons) for r in rows] == [
+        ("valid", []), ("invalid", ["required:user-id"]), ("invalid", ["unknown_kind"]),
+        ("unparseable", ["unparseable"]), ("unparseable", ["unparseable"]),
+    ]
+
+
 def _match(a, b, winner, t=100):
     return json.dumps({"event-type": "match", "time": t, "user-a": a, "user-b": b, "winner": winner})
 
