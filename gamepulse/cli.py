@@ -72,6 +72,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "users_multi_country": Rp.users_multi_country,
     "match_tier_summary": Rp.match_tier_summary,
     "latest_player_progress": Rp.latest_player_progress,
+    "revenue_by_platform": Rp.revenue_by_platform,
+    "user_sessions": Rp.user_sessions,
+    "daily_retention": Rp.daily_retention,
     "player_win_rates": Rp.player_win_rates,
     "table_row_count": Rp.table_row_count,
     "table_event_distribution": Rp.table_event_distribution,

@@ -253,6 +253,54 @@ def matches_by_country_per_bucket(
     )
 
 
+def daily_revenue_by_platform(events: DataFrame) -> DataFrame:
+    """Revenue per UTC day and platform of the buyer's latest init, as known at the day's end."""
+    dated = events.where(~is_purchase() | F.col("event_time").isNotNull())
+    by_platform = dated.drop("country").withColumnRenamed("platform", "country")
+    return revenue_by_country_per_bucket(by_platform, day_end_bucket(), "event_date").withColumnRenamed("country", "platform")
+
+
+def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Play sessions: a user's events with no more than ``gap_minutes`` between one and the next.
+
+    No session breaks inside a slot as long as the gap, so events are totalled per
+    user and slot first. A very active user then sends one row per slot to the
+    window, however many events they have.
+    """
+    slot = F.floor(F.unix_seconds("event_time") / (60 * gap_minutes))
+    slots = (
+        _known_kinds_with_time(events).select(acting_user().alias("user_id"), "event_type", "event_time")
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", slot.alias("slot")).agg(
+            F.min("event_time").alias("start"), F.max("event_time").alias("end"), F.count("*").alias("events"),
+            F.count_if(is_purchase()).alias("purchases"), F.count_if(_kind() == MATCH).alias("matches"),
+        )
+    )
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    breaks = F.col("start") > F.lag("end").over(in_order) + F.make_dt_interval(mins=F.lit(gap_minutes))
+    numbered = slots.withColumn("breaks", breaks).withColumn("session", F.count_if("breaks").over(in_order))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+        *[F.sum(c).alias(c) for c in ("events", "purchases", "matches")],
+    ).drop("session")
+
+
+def daily_retention(events: DataFrame, after_days: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Users per UTC day of their first init, and how many of them act again so many days later."""
+    user_days = (
+        _known_kinds_with_time(events)
+        .select(acting_user().alias("user_id"), utc_date(F.col("event_time")).alias("day"), (_kind() == INIT).alias("init"))
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "day").agg(F.max("init").alias("init"))
+    )
+    users = user_days.groupBy("user_id").agg(
+        F.min(F.when(F.col("init"), F.col("day"))).alias("cohort_date"),
+        F.collect_list("day").alias("days"),  # one entry for each active day
+    )
+    back = [F.count_if(F.array_contains("days", F.date_add("cohort_date", n))).alias(f"day_{n}") for n in after_days]
+    return users.where("cohort_date IS NOT NULL").groupBy("cohort_date").agg(F.count("*").alias("new_users"), *back)
+
+
 def day_end_bucket() -> Column:
     return utc_date(F.col("event_time"))
 

@@ -79,6 +79,16 @@ def daily_revenue_by_country(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def revenue_by_platform(spark: SparkSession, base: str) -> DataFrame:
+    """Daily revenue per platform of the buyers."""
+    return M.daily_revenue_by_platform(I.cleaned(spark, base))
+
+
+def user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's play sessions, with their length and content."""
+    return M.user_sessions(I.cleaned(spark, base))
+
+
 def daily_active_users(spark: SparkSession, base: str) -> DataFrame:
     return M.daily_active_users(I.cleaned(spark, base))
 
@@ -236,6 +246,12 @@ def table_scan_day_range(
     return TR.day_range(event_table(spark, base), first, last)
 
 
+def daily_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many of each day's new users come back, over the table's history and the raw topic."""
+    history = event_table(spark, base).select(*EVENT_COLUMNS)
+    return M.daily_retention(history.unionByName(I.cleaned(spark, base).select(*EVENT_COLUMNS)))
+
+
 def history_and_stream_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """Daily counts per kind over the table's history plus the newly cleaned raw events."""
     history = event_table(spark, base).select(*EVENT_COLUMNS)
