@@ -14,7 +14,7 @@ Jobs:
 * ``backfill``: batch load of the whole topic into the partitioned event
   table, replacing the (kind, day) partitions it writes.
 * ``report``: any batch report over a folder of input tables, written as
-  Parquet or as one CSV file.
+  Parquet or as one CSV file, or printed.
 * ``stream-clean``: streaming cleaner, optionally publishing only events that
   pass their contracts.
 * ``stream-ingest``: streaming loader appending cleaned events to the table.
@@ -37,6 +37,7 @@ from gamepulse.plans import outputs as O
 from gamepulse.plans import reports as Rp
 from gamepulse.session import prepare_session
 from gamepulse.sinks import reports as SR
+from gamepulse.sinks import topic as ST
 from gamepulse.sources.raw_topic import read_raw_topic, stream_raw_topic
 
 # Batch reports over a folder holding the input tables, by name.
@@ -55,7 +56,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_daily_distinct_users": Rp.approx_daily_distinct_users,
     "global_metrics": Rp.global_metrics,
     "latest_user_country": Rp.latest_user_country,
-    "merge_user_country_state": Rp.merge_user_country_state,
+    "merge_user_country_state": O.merge_user_country_state,
     "revenue_by_country": Rp.revenue_by_country,
     "matches_by_country": Rp.matches_by_country,
     "unknown_country_activity": Rp.unknown_country_activity,
@@ -75,6 +76,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "revenue_by_platform": Rp.revenue_by_platform,
     "user_sessions": Rp.user_sessions,
     "daily_retention": Rp.daily_retention,
+    "user_country_periods": Rp.user_country_periods,
     "player_win_rates": Rp.player_win_rates,
     "table_row_count": Rp.table_row_count,
     "table_event_distribution": Rp.table_event_distribution,
@@ -119,6 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--rules", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--rejects", required=True)
+    p.add_argument("--publish", action="append", help="also send the cleaned events to Kafka; writer option key=value")
 
     p = sub.add_parser("validate", help="sort the raw topic into valid, invalid and unparseable messages")
     _source_args(p)
@@ -128,14 +131,15 @@ def build_parser() -> argparse.ArgumentParser:
     p = sub.add_parser("backfill", help="load the whole raw topic into the event table")
     _source_args(p)
     p.add_argument("--rules", required=True)
-    p.add_argument("--table", required=True, help="namespace.table")
+    p.add_argument("--table", required=True, help="namespace.table or catalog.namespace.table")
+    p.add_argument("--table-format", default="parquet", help="a format that the catalog takes")
     p.add_argument("--location", required=True)
     p.add_argument("--rejects", required=True)
 
     p = sub.add_parser("report", help="a batch report over a folder of input tables")
     p.add_argument("name", choices=sorted(REPORTS))
     p.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
-    p.add_argument("--out", required=True)
+    p.add_argument("--out", help="output folder; without it the first 100 rows are printed")
     p.add_argument("--csv", action="store_true", help="one CSV file with a header instead of Parquet")
 
     for name, text in (
@@ -172,7 +176,9 @@ def run(args: argparse.Namespace, spark: SparkSession):
     trigger = {"processingTime": args.trigger} if getattr(args, "trigger", None) else None
     if args.job == "report":
         df = REPORTS[args.name](spark, args.tables)
-        if args.csv:
+        if not args.out:
+            SR.show_report(df)
+        elif args.csv:
             SR.write_single_csv(df, args.out)
         else:
             df.write.mode("overwrite").parquet(args.out)
@@ -184,9 +190,12 @@ def run(args: argparse.Namespace, spark: SparkSession):
     rules = _rules(spark, args.rules)
     if args.job == "clean":
         O.clean_topic_batch(spark, read_raw_topic(spark, args.source, args.format, opts), rules, args.out, args.rejects)
+        if args.publish:
+            ST.write_kafka(spark.read.parquet(args.out), _options(args.publish))
         return None
     if args.job == "backfill":
-        O.backfill(spark, read_raw_topic(spark, args.source, args.format, opts), rules, args.table, args.location, args.rejects)
+        raw = read_raw_topic(spark, args.source, args.format, opts)
+        O.backfill(spark, raw, rules, args.table, args.location, args.rejects, args.table_format)
         return None
     source = stream_raw_topic(spark, args.source, args.format, opts)
     if args.job == "stream-clean":

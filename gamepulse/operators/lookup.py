@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamepulse.functions.events import INIT, UNKNOWN_COUNTRY, arrival_order
+from gamepulse.functions.events import INIT, UNKNOWN_COUNTRY, arrival_order, utc_date
 
 
 def is_usable_init() -> Column:
@@ -34,6 +34,28 @@ def latest_country(events: DataFrame) -> DataFrame:
     )
 
 
+def country_periods(events: DataFrame) -> DataFrame:
+    """``(user_id, country, valid_from, valid_to)``: the history that ``latest_country`` ends.
+
+    A period lasts from the first of a user's consecutive inits with one country
+    to their first init with another; the last has no end. Of several countries
+    at one time the greatest counts. Inits that change nothing within their day
+    go first, day by day, so that a very active user's whole history is short.
+    """
+    def changes(rows: DataFrame, *keys) -> DataFrame:
+        before = F.lag("country").over(Window.partitionBy("user_id", *keys).orderBy("valid_from"))
+        return rows.withColumn("_before", before).where("_before IS NULL OR _before != country").drop("_before")
+
+    inits = (
+        usable_inits(events).where(F.col("event_time").isNotNull())
+        .groupBy("user_id", F.col("event_time").alias("valid_from")).agg(F.max("country").alias("country"))
+    )
+    next_start = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("valid_from"))
+    return changes(changes(inits, utc_date(F.col("valid_from")))).select(
+        "user_id", "country", "valid_from", next_start.alias("valid_to")
+    )
+
+
 def _saved_order() -> Column:
     return F.struct(F.col("batch_id"), F.col("updated_at"), F.col("country"))
 

@@ -39,10 +39,6 @@ def latest_user_country(spark: SparkSession, base: str) -> DataFrame:
     return L.latest_country(I.cleaned(spark, base))
 
 
-def merge_user_country_state(spark: SparkSession, base: str) -> DataFrame:
-    return L.merge_lookup(I.saved_state(spark, base), I.cleaned(spark, base))
-
-
 def revenue_by_country(spark: SparkSession, base: str) -> DataFrame:
     return M.revenue_by_country_merged(I.cleaned(spark, base), I.saved_state(spark, base))
 
@@ -252,6 +248,12 @@ def daily_retention(spark: SparkSession, base: str) -> DataFrame:
     return M.daily_retention(history.unionByName(I.cleaned(spark, base).select(*EVENT_COLUMNS)))
 
 
+def user_country_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's countries as dated periods, over the table's history and the raw topic."""
+    history = event_table(spark, base).select(*EVENT_COLUMNS)
+    return L.country_periods(history.unionByName(I.cleaned(spark, base).select(*EVENT_COLUMNS)))
+
+
 def history_and_stream_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """Daily counts per kind over the table's history plus the newly cleaned raw events."""
     history = event_table(spark, base).select(*EVENT_COLUMNS)

@@ -52,4 +52,4 @@ def start(
 
 def read_loaded(spark: SparkSession, location: str) -> DataFrame:
     """The table's committed rows (read through the sink's commit log)."""
-    return spark.read.parquet(location).select(*D.EVENT_COLUMNS, "event_date")
+    return ET.stored_events(spark.read.parquet(location))

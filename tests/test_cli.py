@@ -7,6 +7,13 @@ import os
 from gamepulse.cli import build_parser, run
 
 
+def test_report_without_a_folder_is_printed_in_full(spark, data_dir, capsys):
+    base = os.path.join(data_dir, "sf0.001")
+    run(build_parser().parse_args(["report", "table_partition_counts", "--tables", base]), spark)
+    printed = capsys.readouterr().out
+    assert "|in-app-purchase|" in printed and printed.count("\n|") > 21  # Spark's own default prints 20 rows
+
+
 def test_report_csv_and_clean(spark, data_dir, tmp_path):
     base = os.path.join(data_dir, "sf0.001")
     out = str(tmp_path / "dau")

@@ -6,7 +6,9 @@ import uuid
 import pytest
 
 from gamepulse.operators import decode as D
+from gamepulse.plans.outputs import event_table_catalog, merge_saved_lookup
 from gamepulse.sinks import event_table as ET
+from gamepulse.sinks.lookup_table import LOOKUP_DDL
 from gamepulse.sinks.reports import read_csv_report, write_single_csv
 from gamepulse.sources.raw_topic import stream_raw_topic
 from gamepulse.streaming import ingest
@@ -64,6 +66,37 @@ def test_stream_load_restarts_and_never_shares_a_table_with_batch_loads(spark, t
         load("batch", "third-checkpoint")
 
 
+def test_table_set_up_lists_one_table_and_keeps_every_value(spark, tmp_path):
+    space = f"setup_{uuid.uuid4().hex[:8]}"
+    # Made-up events: a missing and an empty kind, and one without a time.
+    kinds = [("init", T0), (None, T0), ("", T0), ("match", None)]
+    rows = D.decode_wide(raw_frame(spark, [json.dumps({"event-type": k, "time": t, "user-id": "a"}) for k, t in kinds]))
+    rows.select(*D.EVENT_COLUMNS).write.parquet(str(tmp_path / "landed_events.parquet"))
+    rows.createOrReplaceTempView("not_a_table")
+    for _ in range(2):
+        assert list(map(tuple, event_table_catalog(spark, str(tmp_path), namespace=space).collect())) == [(space, "game_events_clean")]
+    stored = ET.read_table(spark, f"spark_catalog.{space}.game_events_clean")
+    assert sorted(map(repr, stored.drop("event_date").collect())) == sorted(map(repr, rows.select(*D.EVENT_COLUMNS).collect()))
+
+
+def test_merged_lookup_replaces_the_table_and_feeds_the_next_merge(spark, tmp_path):
+    table, folder = f"lookups_{uuid.uuid4().hex[:8]}.user_country", str(tmp_path / "lookup")
+    saved = spark.createDataFrame([("ana", "Peru", 4, None), ("bo", "Mali", 3, None)], LOOKUP_DDL)
+
+    def inits(**countries):
+        # Made-up events: one init for each user.
+        payloads = [json.dumps({"event-type": "init", "time": T0, "user-id": u, "country": c}) for u, c in countries.items()]
+        return D.decode_wide(raw_frame(spark, payloads))
+
+    merge_saved_lookup(spark, saved, inits(ana="Chile"), table, folder)
+    old = spark.table(table)
+    merge_saved_lookup(spark, old, inits(cy="Kenya"), table, folder)
+    assert sorted((r.user_id, r.country, r.batch_id) for r in spark.table(table).collect()) == [
+        ("ana", "Chile", 5), ("bo", "Mali", 3), ("cy", "Kenya", 6),
+    ]
+    assert old.count() == 2
+
+
 def test_csv_report_round_trip(spark, tmp_path):
     rows = [(" PT", 1), ("PT", 2), ('a "b", c\nd', 3), (None, 4)]
     write_single_csv(spark.createDataFrame(rows, "country string, users int"), str(tmp_path / "csv"))

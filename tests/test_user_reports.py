@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from gamepulse.operators import lookup as L
 from gamepulse.operators import metrics as M
 from tests.test_metrics import DAY0, buy, events, init, match
 
@@ -59,6 +60,19 @@ def test_sessions_break_after_more_than_half_an_hour(spark):
     ]
 
 
+def test_country_periods(spark):
+    moves = [("Norway", 0), ("Norway", 50), ("Chile", 60), ("Chile", DAY), ("Norway", DAY + 5), ("Norway", 3 * DAY), ("Peru", 3 * DAY)]
+    seen = events(
+        spark, *[init("ana", DAY0 + t, c) for c, t in reversed(moves + moves[:3])],
+        init("bo", DAY0, ""), init("bo", DAY0 + 1, None), init("bo", None, "Chile"), init(None), buy("cy", 1.0),
+    )
+    rows = L.country_periods(seen).collect()
+    assert sorted((r.user_id, r.valid_from.timestamp() - DAY0, r.country, r.valid_to and r.valid_to.timestamp() - DAY0) for r in rows) == [
+        ("ana", 0, "Norway", 60), ("ana", 60, "Chile", DAY + 5), ("ana", DAY + 5, "Norway", 3 * DAY), ("ana", 3 * DAY, "Peru", None),
+        ("bo", 0, "", None),
+    ]
+
+
 def test_activity_without_a_known_country(spark):
     seen = events(spark, init("ana"), buy("ana", 1.0), buy("dee", 1.0), buy("dee", 1.0), match("dee", "ana"), match("eve", "fay"))
     assert _rows(M.unknown_country_activity(seen, spark.createDataFrame([("eve", "Peru")], STATE))) == [("dee", 2, 1)]
