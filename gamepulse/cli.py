@@ -21,6 +21,7 @@ Jobs:
 * ``stream-reports``: per-micro-batch global and by-country reports with the
   durable user-to-country lookup.
 * ``stream-minutes``: per-minute metrics on event time with a watermark.
+* ``stream-lateness``: late, early and dropped messages of each micro-batch.
 """
 
 from __future__ import annotations
@@ -147,6 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("stream-ingest", "streaming table loader"),
         ("stream-reports", "per-micro-batch reports with the durable lookup"),
         ("stream-minutes", "per-minute metrics on event time"),
+        ("stream-lateness", "late, early and dropped messages per micro-batch"),
     ):
         p = sub.add_parser(name, help=text)
         _source_args(p)
@@ -169,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(args: argparse.Namespace, spark: SparkSession):
     """Run one job; streaming jobs return their started queries."""
-    from gamepulse.streaming import cleaner, ingest, lookup_reports, windows
+    from gamepulse.streaming import cleaner, ingest, lateness, lookup_reports, windows
 
     prepare_session(spark)
     opts = _options(getattr(args, "option", None))
@@ -208,6 +210,8 @@ def run(args: argparse.Namespace, spark: SparkSession):
         saved = spark.read.parquet(args.saved_state) if args.saved_state else None
         reporter = lookup_reports.LookupReporter(rules, f"{args.out}/state", f"{args.out}/reports", saved)
         return lookup_reports.start(source, reporter, args.checkpoint, trigger)
+    if args.job == "stream-lateness":
+        return lateness.start(source, lateness.LatenessMonitor(rules, args.out), args.checkpoint, trigger)
     return windows.start_minute_metrics(source, rules, args.out, args.checkpoint, args.lateness, trigger)
 
 

@@ -106,15 +106,25 @@ def unusable_prices(events: DataFrame) -> DataFrame:
     )
 
 
+def delay_seconds() -> Column:
+    """Seconds from an event to its arrival at the broker; negative for one that is ahead of time."""
+    return (F.unix_micros("broker_ts") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+
+
+def lateness_counts(delay: Column) -> list[Column]:
+    return [
+        F.count("*").alias("messages"),
+        F.count_if(delay > LATE_AFTER_SECONDS).alias("late"),
+        F.count_if(delay < 0).alias("early"),
+    ]
+
+
 def late_event_report(events: DataFrame) -> DataFrame:
     """Per broker day: messages, late ones, early ones and the largest delay."""
     timed = events.where(F.col("event_time").isNotNull())
-    lag = (F.unix_micros("broker_ts") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
-    rows = timed.select(utc_date(F.col("broker_ts")).alias("broker_date"), lag.alias("_lag"))
+    rows = timed.select(utc_date(F.col("broker_ts")).alias("broker_date"), delay_seconds().alias("_lag"))
     return rows.groupBy("broker_date").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("_lag") > LATE_AFTER_SECONDS).alias("late"),
-        F.count_if(F.col("_lag") < 0).alias("early"),
+        *lateness_counts(F.col("_lag")),
         F.max("_lag").alias("max_lag_seconds"),
     )
 
