@@ -4,14 +4,17 @@ A window is the shortest run of lines from a given line on that has at least
 ``min_words`` words. The least line hash of each window is its fingerprint, so
 two texts that share a passage of at least ``min_words`` words always select
 the same line of it. Windows whose fingerprint occurs elsewhere are extended
-from it to both ends and compared as a whole; each line of a window that
-occurred earlier (by doc_id, then line) is deleted. Overlapping windows join
-into maximal runs. Long lines are windows of their own, and short lines such
-as licence notes or headings only go with a long enough run.
-
-All steps are DataFrame operations, and the first occurrence of each window is
+from it to both ends and compared as a whole, and then once more with each line
+added that follows before the next window's end. Each line of a run that
+occurred earlier (by doc_id, then line) is deleted, so exactly those lines go
+that lie in some repeated run of at least ``min_words`` words, its last lines
+included. Long lines are windows of their own, and short lines such as licence
+notes or headings only go with a long enough run.
+
+All steps are DataFrame operations, and the first occurrence of each run is
 written to a table before the join, so a passage in very many documents costs
-one row for each of them.
+one row for each of them. Every line is added to one window at most, so the
+longer runs do not outnumber the lines.
 
 Defined cases: a null text stays null; blank lines count for nothing, and go
 if they lie inside a deleted run; spaces at the ends of a line are ignored;
@@ -34,7 +37,11 @@ DOCUMENT = ("doc_id", "text_key")
 
 
 def line_windows(documents: DataFrame, min_words: int) -> DataFrame:
-    """The windows of each document: first and last line, fingerprint, its line and the whole run's hash."""
+    """The windows of each document: first and last line, fingerprint, its line, the whole run's hash and its tail.
+
+    The tail is the lines after a window that come before the next window's last line, or all that are left if
+    there is no next window.
+    """
     lines = (
         documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
         .select(*DOCUMENT, "line", F.xxhash64(F.trim("content", F.lit(" \t\r"))).alias("hash"), word_count(F.col("content")).alias("words"))
@@ -44,16 +51,35 @@ def line_windows(documents: DataFrame, min_words: int) -> DataFrame:
     )
     whole = W.partitionBy(*DOCUMENT)
     before = whole.orderBy("line").rowsBetween(W.unboundedPreceding, -1)
-    run = whole.orderBy("start").rangeBetween(0, min_words - 1)
+    ordered = whole.orderBy("start")
+    run = ordered.rangeBetween(0, min_words - 1)
+    windows = lines.withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0))).select(
+        *DOCUMENT, "start", F.col("line").alias("first_line"), F.min(F.struct("hash", "line")).over(run).alias("least"),
+        F.collect_list(F.struct("line", "hash")).over(run).alias("lines"), F.sum("words").over(run).alias("words"),
+    )
+    following = F.lead("lines").over(ordered)
+    complete = (F.lead("words").over(ordered) >= min_words).cast("int")
     return (
-        lines.withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0)))
+        windows.withColumns({"following": following, "complete": complete})
+        .where(F.col("words") >= min_words)
         .select(
-            *DOCUMENT, F.col("line").alias("first_line"), F.max("line").over(run).alias("last_line"),
-            F.min(F.struct("hash", "line")).over(run).alias("least"),
-            F.xxhash64(F.collect_list("hash").over(run)).alias("run"), F.sum("words").over(run).alias("words"),
+            *DOCUMENT, "first_line", F.element_at("lines", -1)["line"].alias("last_line"),
+            F.col("least.hash").alias("fingerprint"), F.col("least.line").alias("at"), F.xxhash64("lines.hash").alias("run"),
+            F.when(
+                F.size("following") - F.col("complete") >= F.size("lines"),
+                F.slice("following", F.size("lines"), F.size("following") - F.col("complete") - F.size("lines") + 1),
+            ).alias("tail"),
         )
-        .where(F.col("words") >= min_words)
-        .select(*DOCUMENT, "first_line", "last_line", F.col("least.hash").alias("fingerprint"), F.col("least.line").alias("at"), "run")
+    )
+
+
+def _with_tails(windows: DataFrame) -> DataFrame:
+    """Each window, and each run of it and the first lines of its tail."""
+    none = F.array().cast("array<int>")
+    ends = F.concat(F.array("last_line"), F.coalesce("tail.line", none))
+    return windows.select(*DOCUMENT, "first_line", "run", "tail", F.posexplode(ends).alias("added", "last_line")).select(
+        *DOCUMENT, "first_line", "last_line",
+        F.when(F.col("added") == 0, F.col("run")).otherwise(F.xxhash64("run", F.slice("tail.hash", 1, F.col("added")))).alias("run"),
     )
 
 
@@ -67,7 +93,7 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
         .where("low != high").select("fingerprint"),
         "matched",
     )
-    extended = space.keep(windows.join(matched, "fingerprint").drop("fingerprint", "at"), "extended")
+    extended = space.keep(_with_tails(windows.join(matched, "fingerprint")), "extended")
     start = F.struct(*DOCUMENT, "first_line")
     first = space.keep(
         extended.groupBy("run").agg(F.min(start).alias("first"), F.max(start).alias("last"))

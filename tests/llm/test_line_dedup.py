@@ -37,7 +37,6 @@ def _cleaned(texts, least):
                     if run in seen:
                         drop |= set(range(full[a], full[b] + 1))
                     seen.add(run)
-                    break
         out.append(None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in drop))
     return out
 
@@ -50,6 +49,15 @@ def test_same_lines_go_as_in_a_direct_search(spark):
     assert want != dict(enumerate(texts))
 
 
+def test_the_last_lines_of_a_repeated_run_go(spark):
+    lines = [" ".join(f"w{i}-{j}" for j in range(20)) for i in range(4)] + ["two words", "the end"]
+    texts = [lines[:3], lines + ["a"], ["b"] + lines + ["c"], lines]
+    documents = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in deleted_lines(documents).collect()} == {
+        0: "\n".join(lines[:3]), 1: "\n".join([*lines[3:], "a"]), 2: "b\nc", 3: ""
+    }
+
+
 def test_emptied_documents_go_and_empty_ones_stay(spark):
     long = " ".join(f"w{i}" for i in range(60))
     rows = [(1, long, 9), (2, long, 9), (3, f"{long}\nmine", 9), (4, None, None), (5, "", 0), (None, "short", 5)]
