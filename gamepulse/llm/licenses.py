@@ -9,11 +9,13 @@ that fills a quarter of its window with a probability above 0.9998. The minima o
 so all window sizes together cost little more than the smallest.
 
 A notice that was met counts if at least 80% of its five-word shingles are in
-the window.
+the window. A notice of fewer than five words is a single shingle, too small a
+part of any window to be met reliably; it is looked for at every word instead,
+and counts where all its words follow each other.
 
 Words are compared without ASCII punctuation and case. Defined cases: null and
-empty texts have no notices; a notice of fewer than five words is refused; repeated rows each keep their matches; an empty
-table gives none.
+empty texts have no notices; a notice without words is refused; repeated rows
+each keep their matches; an empty table gives none.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 PIECE = 1 << 14
 
-#: Licence notices as they are commonly written at the head or foot of a text.
+#: Notices as they are commonly written at the head or foot of a text: licences, and the reservation of all rights.
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
@@ -55,21 +57,26 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
     ],
+    "All rights reserved": ["All rights reserved"],
 }
 
 
 class NoticeIndex:
-    """The notices' minima by window size, and their shingles."""
+    """The notices' minima by window size and their shingles; short notices by their number of words."""
 
     def __init__(self, notices: dict[str, list[str]]):
         self.hasher = MinHasher(HASHES, 1)
         self.names, self.shingles = [], []
+        self.short: dict[int, list[tuple[np.uint64, str]]] = {}
         minima: dict[int, list] = {}
         for name, texts in notices.items():
             for text in texts:
                 words = plain_words(text)
+                if not len(words):
+                    raise ValueError(f"a notice of {name} has no words")
                 if len(words) < SHINGLE_WORDS:
-                    raise ValueError(f"a notice of {name} has fewer than {SHINGLE_WORDS} words")
+                    self.short.setdefault(len(words), []).append((shingle_hashes(words, len(words))[0], name))
+                    continue
                 half = HALF
                 while half < len(words) - 1:
                     half *= 2
@@ -93,7 +100,7 @@ class NoticeIndex:
             filled = np.append(piece, np.repeat(piece[-1:], -len(piece) % HALF))
             blocks.append(self.hasher.values(filled).reshape(-1, HALF, HASHES).min(axis=1))
         minima, half = np.concatenate(blocks), HALF
-        while half <= max(self.minima):
+        while half <= max(self.minima, default=0):
             if half in self.minima:
                 windows = self._keys(np.minimum(minima, np.concatenate([minima[1:], minima[-1:]])))
                 keys = self.lookup[half]
@@ -109,11 +116,17 @@ class NoticeIndex:
             minima, half = np.minimum(minima[::2], minima[1::2]), half * 2
 
     def notices(self, text: str | None) -> list[tuple[str, int, float]]:
-        """(licence, first word of the window, containment) for each licence in a text, at its best match."""
+        """(licence, first word of the window or short notice, containment) for each licence in a text, at its best match."""
         words = plain_words(text)
-        if len(words) < 2:
+        if not len(words):
             return []
         best: dict[str, tuple[float, int]] = {}
+        for size, short in self.short.items():
+            if size <= len(words):
+                runs = shingle_hashes(words, size)
+                for key, name in short:
+                    for first in np.flatnonzero(runs == key)[:1].tolist():
+                        best[name] = max(best.get(name, (0.0, 0)), (1.0, -first))
         for notice, first, size in set(self._candidates(shingle_hashes(words, 2))):
             window = np.unique(shingle_hashes(words[first : first + size + 1], SHINGLE_WORDS))
             share = common(self.shingles[notice], window) / len(self.shingles[notice])

@@ -27,6 +27,16 @@ def test_notices_are_found_at_any_place(spark):
     assert find_licenses(documents.limit(0)).count() == 0
 
 
-def test_short_notices_are_refused():
+def test_short_notices_are_found_as_a_whole():
+    filler = [f"w{i}" for i in range(900)]
+    index = NoticeIndex(NOTICES)
+    for at in (0, 1, 450, 900):
+        text = " ".join(filler[:at] + ["(All Rights", "Reserved.)"] + filler[at:])
+        assert index.notices(text) == [("All rights reserved", at, 1.0)]
+    assert index.notices("all rights are reserved, all rights") == []
+    assert NoticeIndex({"free": ["free to use"], "CC0": ["CC0"]}).notices("cc0: free to use") == [("CC0", 0, 1.0), ("free", 1, 1.0)]
+
+
+def test_notices_without_words_are_refused():
     with pytest.raises(ValueError):
-        NoticeIndex({"short": ["free to use"]})
+        NoticeIndex({"none": ["..."]})
