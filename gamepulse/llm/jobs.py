@@ -18,8 +18,10 @@ from gamepulse.llm import (
     mixing,
     near_dedup,
     quality,
+    sharding,
     token_counts,
     url_rules,
+    vector_clusters,
     warc,
 )
 from gamepulse.llm.storage import Workspace
@@ -95,3 +97,16 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """The verdict of the URL rules on every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     return url_rules.judge_urls(read_table(spark, tables, "pages"), rules)
+
+
+def vector_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The embeddings in 40 clusters, after 5 rounds."""
+    return vector_clusters.cluster_vectors(read_table(spark, tables, "embeddings"))
+
+
+def document_shards(spark: SparkSession, tables: str, shards: int = 24) -> DataFrame:
+    """The documents in shards whose counts differ by one at most."""
+    return sharding.shard_documents(read_table(spark, tables, "documents"), shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
