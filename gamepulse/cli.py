@@ -37,6 +37,7 @@ from gamepulse.plans import events as E
 from gamepulse.plans import outputs as O
 from gamepulse.plans import reports as Rp
 from gamepulse.session import prepare_session
+from gamepulse.sinks import live_table, lookup_table
 from gamepulse.sinks import reports as SR
 from gamepulse.sinks import topic as ST
 from gamepulse.sources.raw_topic import read_raw_topic, stream_raw_topic
@@ -143,6 +144,17 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--out", help="output folder; without it the first 100 rows are printed")
     p.add_argument("--csv", action="store_true", help="one CSV file with a header instead of Parquet")
 
+    for name, text in (
+        ("compact", "move a streamed event table's loads into its partitioned part"),
+        ("erase-user", "erase a user from a streamed event table and a saved lookup table"),
+    ):
+        p = sub.add_parser(name, help=text)
+        p.add_argument("--table", required=True)
+        if name == "erase-user":
+            p.add_argument("--user", required=True)
+            p.add_argument("--lookup", help="lookup table, replaced by a new version below --lookup-folder")
+            p.add_argument("--lookup-folder")
+
     for name, text in (
         ("stream-clean", "streaming cleaner"),
         ("stream-ingest", "streaming table loader"),
@@ -189,6 +201,14 @@ def run(args: argparse.Namespace, spark: SparkSession):
         contracts = V.load_contracts(spark.read.parquet(args.contracts))
         O.validate_topic_batch(read_raw_topic(spark, args.source, args.format, opts), contracts, args.out)
         return None
+    if args.job == "compact":
+        live_table.compact(spark, args.table)
+        return None
+    if args.job == "erase-user":
+        live_table.erase_user(spark, args.table, args.user)
+        if args.lookup:
+            lookup_table.erase_user(spark, args.lookup, args.user, args.lookup_folder)
+        return None
     rules = _rules(spark, args.rules)
     if args.job == "clean":
         O.clean_topic_batch(spark, read_raw_topic(spark, args.source, args.format, opts), rules, args.out, args.rejects)

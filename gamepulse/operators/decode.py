@@ -173,8 +173,12 @@ def decode_init(raw: DataFrame) -> DataFrame:
 
 def unparseable(raw: DataFrame) -> DataFrame:
     """Messages whose payload is not one JSON object, with their text for inspection."""
-    parsed = parse_messages(raw).where(F.col("doc").isNull())
-    return parsed.select(
+    return rejected(parse_messages(raw))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The unparseable ones of parsed messages."""
+    return parsed.where(F.col("doc").isNull()).select(
         "kafka_partition",
         "kafka_offset",
         "broker_ts",

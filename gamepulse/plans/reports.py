@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ from gamepulse.operators import metrics as M
 from gamepulse.operators import table_reports as TR
 from gamepulse.operators.decode import EVENT_COLUMNS
 from gamepulse.plans import inputs as I
+from gamepulse.session import fresh_work_dir, prepare_session
+from gamepulse.sinks import event_table as ET
+from gamepulse.sources import tables as T
 
 
 def daily_distinct_users(spark: SparkSession, base: str) -> DataFrame:
@@ -124,13 +129,19 @@ def latest_player_progress(spark: SparkSession, base: str) -> DataFrame:
 
 # Event table (landed events) reports.
 
-EVENT_TABLE_VIEW = "landed_events"
+EVENT_TABLES = "event_tables"
 
 
 def event_table(spark: SparkSession, base: str) -> DataFrame:
-    """The event table registered in the session catalog and read back by name."""
-    I.landed(spark, base).createOrReplaceTempView(EVENT_TABLE_VIEW)
-    return spark.table(EVENT_TABLE_VIEW)
+    """The landed events as a table that the catalog finds by name."""
+    prepare_session(spark)
+    name = f"{EVENT_TABLES}.landed_{hashlib.sha256(base.encode()).hexdigest()[:12]}"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {EVENT_TABLES}")
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, T.table_path(base, "landed_events"), "parquet")
+    return spark.table(name)
 
 
 # DuckDB statements stating the event-table reports over ``landed_events``.
@@ -239,7 +250,11 @@ def table_scan_day_range(
     spark: SparkSession, base: str,
     first: dt.date = dt.date(2026, 2, 10), last: dt.date = dt.date(2026, 2, 16),
 ) -> DataFrame:
-    return TR.day_range(event_table(spark, base), first, last)
+    """Some days of the partitioned event table; the other days' partitions are not read."""
+    name = f"{EVENT_TABLES}.days_{uuid.uuid4().hex[:12]}"
+    ET.ensure_table(spark, name, fresh_work_dir(spark, "event-table"))
+    ET.replace_partitions(spark, I.landed(spark, base), name)
+    return TR.day_range(ET.read_table(spark, name), first, last)
 
 
 def daily_retention(spark: SparkSession, base: str) -> DataFrame:

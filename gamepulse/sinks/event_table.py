@@ -1,10 +1,8 @@
 """The event table: twelve columns plus ``event_date``, partitioned by kind and UTC day.
 
-A table is loaded either by batch runs or by one stream. A stream's files count
-once its commit log lists them, and readers of a folder with such a log see
-nothing else, so rows of the other loader would be there but hidden. Each loader
-therefore refuses a table of the other. Keep history and stream in two tables
-and read them with ``UNION ALL``.
+These tables are loaded by batch runs. A stream loads a live table
+(``gamepulse.sinks.live_table``). Keep history and stream in two tables and read them
+with ``UNION ALL``.
 """
 
 from __future__ import annotations
@@ -54,29 +52,10 @@ def table_location(spark: SparkSession, name: str) -> str:
     return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
 
 
-def _found(spark: SparkSession, pattern: str) -> bool:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
-
-
 def check_batch_load(spark: SparkSession, name: str) -> None:
     """Fail if a stream loads the table."""
-    if _found(spark, f"{table_location(spark, name)}/_spark_metadata"):
-        raise ValueError(f"{name} is loaded by a stream, which would hide the rows of a batch load; use another table")
-
-
-def check_stream_load(spark: SparkSession, name: str, checkpoint: str) -> None:
-    """Fail if batch runs load the table, or a stream with another checkpoint does.
-
-    A new checkpoint counts its batches from 0 again, and the commit log skips
-    batches that it has already seen.
-    """
-    location = table_location(spark, name)
-    if _found(spark, f"{location}/_spark_metadata"):
-        if not _found(spark, f"{checkpoint}/offsets"):
-            raise ValueError(f"{name} is loaded by a stream with another checkpoint than {checkpoint}")
-    elif _found(spark, f"{location}/{PARTITION_COLUMNS[0]}=*"):
-        raise ValueError(f"{name} holds rows of batch loads, which a stream would hide; use another table")
+    if spark.catalog.getTable(name).tableType == "VIEW":
+        raise ValueError(f"{name} is loaded by a stream; use another table for batch loads")
 
 
 def table_rows(events: DataFrame) -> DataFrame:

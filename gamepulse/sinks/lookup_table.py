@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOOKUP_DDL = "user_id STRING, country STRING, batch_id BIGINT, updated_at TIMESTAMP"
 
@@ -23,3 +24,9 @@ def replace_lookup(spark: SparkSession, lookup: DataFrame, name: str, folder: st
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({LOOKUP_DDL}) USING parquet LOCATION '{version}'")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+
+
+def erase_user(spark: SparkSession, name: str, user: str, folder: str) -> None:
+    """Replace lookup table ``name`` by a version without the user."""
+    lookup = spark.table(name)
+    replace_lookup(spark, lookup.where(~F.col("user_id").eqNullSafe(F.lit(user))), name, folder)

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 RAW_COLUMNS = ("kafka_partition", "kafka_offset", "broker_ts", "payload")
 
+# Into how many partitions to deal a topic read from files, for few files of one row group each.
+PARTITIONS_SETTING = "spark.gamepulse.topicPartitions"
+
 RAW_SCHEMA = (
     "kafka_partition int, kafka_offset bigint, broker_ts timestamp, payload binary"
 )
@@ -44,8 +47,9 @@ def read_raw_topic(
         options.setdefault("startingOffsets", "earliest")
         options.setdefault("endingOffsets", "latest")
         return _from_kafka(spark.read.format("kafka").options(**options).load())
-    reader = spark.read.format(fmt).options(**options)
-    return reader.load(location).select(*RAW_COLUMNS)
+    raw = spark.read.format(fmt).options(**options).load(location).select(*RAW_COLUMNS)
+    partitions = spark.conf.get(PARTITIONS_SETTING, None)
+    return raw.repartition(int(partitions)) if partitions else raw
 
 
 def stream_raw_topic(

@@ -1,19 +1,43 @@
-"""Streaming table loader: cleaned events appended to the partitioned event table.
+"""Streaming table loader: each micro-batch becomes one load of a live event table.
 
-Two checkpointed queries share the source: one appends every parseable,
-cleaned event to the table (no filter, no deduplication); one appends
-unparseable payloads to the reject folder. Spark's file sink commits each
-micro-batch atomically through its metadata log, so a batch's rows appear
-together and a restart neither loses nor repeats rows.
+Each micro-batch is parsed once. Every parseable, cleaned event goes to the table
+(no filter, no deduplication), and unparseable payloads go to the reject folder. A
+load is one catalog entry under the batch's id, so its rows appear together and a
+replay neither loses nor repeats rows. ``compact`` moves the loads into the
+partitioned part of the table, at any time while the loader runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gamepulse.operators import decode as D
 from gamepulse.operators.rules import apply_rules
-from gamepulse.sinks import event_table as ET
+from gamepulse.session import prepare_session
+from gamepulse.sinks import live_table
+from gamepulse.sinks import topic as ST
+from gamepulse.streaming.storage import batch_folder, exists
+
+
+class TableLoader:
+    """``foreachBatch`` function appending to the table."""
+
+    def __init__(self, rules, table: str, reject_folder: str):
+        self.rules = list(rules)
+        self.table = table
+        self.reject_folder = reject_folder
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prepare_session(spark)
+        parsed = D.parse_messages(batch).persist()
+        try:
+            ST.write_folder(D.rejected(parsed), batch_folder(self.reject_folder, batch_id))
+            events = apply_rules(D.decode_parsed(parsed.where(F.col("doc").isNotNull())), self.rules)
+            live_table.append_load(spark, events, self.table, batch_id)
+        finally:
+            parsed.unpersist()
 
 
 def start(
@@ -26,30 +50,15 @@ def start(
     checkpoint: str,
     trigger: dict | None = None,
 ):
-    """Create the table if missing and start the two append queries.
+    """Create the table below ``location`` if missing and start loading it.
 
-    Rows go to the folder registered for the table; ``location`` is where a new one is made.
+    A new checkpoint counts its batches from 0 again, and the table leaves out batches
+    that it has seen, so a table takes one checkpoint only.
     """
-    ET.ensure_table(spark, table, location)
-    ET.check_stream_load(spark, table, f"{checkpoint}/table")
-    trigger = trigger or {"processingTime": "30 seconds"}
-    rows = ET.table_rows(apply_rules(D.decode_wide(raw_stream), rules))
-    to_table = (
-        rows.writeStream.format("parquet")
-        .partitionBy(*ET.PARTITION_COLUMNS)
-        .option("checkpointLocation", f"{checkpoint}/table")
-        .trigger(**trigger)
-        .start(ET.table_location(spark, table))
-    )
-    rejects = (
-        D.unparseable(raw_stream).writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/rejects")
-        .trigger(**trigger)
-        .start(reject_folder)
-    )
-    return to_table, rejects
-
-
-def read_loaded(spark: SparkSession, location: str) -> DataFrame:
-    """The table's committed rows (read through the sink's commit log)."""
-    return ET.stored_events(spark.read.parquet(location))
+    live_table.create_table(spark, table, location)
+    loaded = live_table.current_version(spark, table).packed >= 0 or live_table.load_numbers(spark, table)
+    if loaded and not exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{table} is loaded by a stream with another checkpoint than {checkpoint}")
+    writer = raw_stream.writeStream.foreachBatch(TableLoader(rules, table, reject_folder))
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "30 seconds"}))
+    return writer.start()

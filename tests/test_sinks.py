@@ -8,6 +8,7 @@ import pytest
 from gamepulse.operators import decode as D
 from gamepulse.plans.outputs import event_table_catalog, merge_saved_lookup
 from gamepulse.sinks import event_table as ET
+from gamepulse.sinks import live_table
 from gamepulse.sinks.lookup_table import LOOKUP_DDL
 from gamepulse.sinks.reports import read_csv_report, write_single_csv
 from gamepulse.sources.raw_topic import stream_raw_topic
@@ -44,17 +45,19 @@ def test_stream_load_restarts_and_never_shares_a_table_with_batch_loads(spark, t
             spark, source, [], f"{space}.{table}", str(tmp_path / table), str(tmp_path / "rejects"),
             str(tmp_path / checkpoint), {"availableNow": True},
         )
-        for query in started:
-            query.awaitTermination()
+        started.awaitTermination()
 
     publish(["a", "b"], 0)
     load("streamed", "checkpoint")
     publish(["b"], 10)
     load("streamed", "checkpoint")
     load("streamed", "checkpoint")
-    rows = ingest.read_loaded(spark, str(tmp_path / "streamed")).collect()
-    assert sorted(r.user_id for r in rows) == ["a", "b", "b"]
-    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 2
+    live_table.compact(spark, f"{space}.streamed")
+    publish(["c"], 20)
+    load("streamed", "checkpoint")
+    rows = live_table.read_table(spark, f"{space}.streamed").collect()
+    assert sorted(r.user_id for r in rows) == ["a", "b", "b", "c"]
+    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 3
 
     with pytest.raises(ValueError, match="loaded by a stream"):
         ET.replace_partitions(spark, _day(spark, 1, ["c"]), f"{space}.streamed")
@@ -62,7 +65,7 @@ def test_stream_load_restarts_and_never_shares_a_table_with_batch_loads(spark, t
         load("streamed", "new-checkpoint")
     ET.ensure_table(spark, f"{space}.batch", str(tmp_path / "batch"))
     ET.replace_partitions(spark, _day(spark, 1, ["c"]), f"{space}.batch")
-    with pytest.raises(ValueError, match="batch loads"):
+    with pytest.raises(ValueError, match="no table with packs"):
         load("batch", "third-checkpoint")
 
 

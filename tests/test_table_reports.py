@@ -49,7 +49,8 @@ def test_table_report_matches_sql(spark, duck, name):
     assert got == want
 
 
-def test_day_range_pushes_event_time_filter(spark, duck):
+def test_day_range_reads_only_its_partitions(spark, duck):
     _, base = duck
-    plan = R.table_scan_day_range(spark, base)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "event_time" in plan
+    files = R.table_scan_day_range(spark, base).inputFiles()
+    days = {file.partition("event_date=")[2].partition("/")[0] for file in files}
+    assert days == {f"2026-02-{day}" for day in range(10, 17)}
