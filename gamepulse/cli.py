@@ -21,6 +21,8 @@ Jobs:
 * ``stream-reports``: per-micro-batch global and by-country reports with the
   durable user-to-country lookup.
 * ``stream-minutes``: per-minute metrics on event time with a watermark.
+* ``stream-countries``: revenue and matches per event-time minute and country.
+* ``compact``, ``erase-user``: upkeep of the table that ``stream-ingest`` loads.
 * ``stream-lateness``: late, early and dropped messages of each micro-batch.
 """
 
@@ -160,6 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("stream-ingest", "streaming table loader"),
         ("stream-reports", "per-micro-batch reports with the durable lookup"),
         ("stream-minutes", "per-minute metrics on event time"),
+        ("stream-countries", "revenue and matches per event-time minute and country"),
         ("stream-lateness", "late, early and dropped messages per micro-batch"),
     ):
         p = sub.add_parser(name, help=text)
@@ -174,7 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
         if name == "stream-ingest":
             p.add_argument("--table", required=True)
             p.add_argument("--rejects", required=True)
-        if name == "stream-reports":
+        if name in ("stream-reports", "stream-countries"):
             p.add_argument("--saved-state", help="saved user-to-country lookup to seed the first batch")
         if name == "stream-minutes":
             p.add_argument("--lateness", default="10 minutes")
@@ -183,7 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(args: argparse.Namespace, spark: SparkSession):
     """Run one job; streaming jobs return their started queries."""
-    from gamepulse.streaming import cleaner, ingest, lateness, lookup_reports, windows
+    from gamepulse.streaming import cleaner, ingest, lateness, lookup_reports, minute_countries, windows
 
     prepare_session(spark)
     opts = _options(getattr(args, "option", None))
@@ -226,8 +229,11 @@ def run(args: argparse.Namespace, spark: SparkSession):
         return cleaner.start(source, writer, args.checkpoint, trigger)
     if args.job == "stream-ingest":
         return ingest.start(spark, source, rules, args.table, args.out, args.rejects, args.checkpoint, trigger)
+    saved = spark.read.parquet(args.saved_state) if getattr(args, "saved_state", None) else None
+    if args.job == "stream-countries":
+        report = minute_countries.MinuteCountries(args.out, saved)
+        return minute_countries.start(source, rules, report, args.checkpoint, trigger)
     if args.job == "stream-reports":
-        saved = spark.read.parquet(args.saved_state) if args.saved_state else None
         reporter = lookup_reports.LookupReporter(rules, f"{args.out}/state", f"{args.out}/reports", saved)
         return lookup_reports.start(source, reporter, args.checkpoint, trigger)
     if args.job == "stream-lateness":
