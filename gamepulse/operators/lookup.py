@@ -140,17 +140,16 @@ def merge_state(state: DataFrame, events: DataFrame, batch_id: int, updated_at)
     return merged.select("user_id", "v.country", "v.batch_id", "v.updated_at")
 
 
-def merge_state_incremental(state: DataFrame, events: DataFrame, batch_id: int, updated_at) -> DataFrame:
-    """``merge_state`` for a lookup that already holds one row per user.
+def with_changes(saved: DataFrame, changes: DataFrame) -> DataFrame:
+    """A saved lookup with later changes applied: one row per user.
 
-    Only users with a usable init in ``events`` change. They are merged with
-    their saved rows; everyone else is copied through an anti-join against
-    that (batch-sized) set of users, so the full lookup is not shuffled.
+    Changes beat saved rows, and later batches' changes beat earlier ones. Saved rows
+    of one user are ordered as in ``saved_lookup``.
     """
-    changed = usable_inits(events).select("user_id").distinct()
-    kept = state.join(changed, "user_id", "left_anti")
-    touched = merge_state(state.join(changed, "user_id", "left_semi"), events, batch_id, updated_at)
-    return kept.select("user_id", "country", "batch_id", "updated_at").unionByName(touched)
+    order = F.struct(F.col("_changed"), F.col("batch_id"), F.col("updated_at"), F.col("country"))
+    row = F.struct("country", "batch_id", "updated_at")
+    rows = saved.withColumn("_changed", F.lit(False)).unionByName(changes.withColumn("_changed", F.lit(True)))
+    return rows.groupBy("user_id").agg(F.max_by(row, order).alias("row")).select("user_id", "row.*")
 
 
 def with_lookup_country(activity: DataFrame, lookup: DataFrame, user: str = "user_id") -> DataFrame:

@@ -17,7 +17,8 @@ Micro-batch ``n`` writes, each below its id:
   minutes. Later batches look up their users here and in the ``activity`` since.
 
 Each batch reads only what earlier batches have written, so a replay or a restart
-writes the same rows.
+writes the same rows. Activity and inits that not even a replay can need are removed
+by the run that wrote them.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from gamepulse.operators.lookup import is_usable_init, saved_lookup
 from gamepulse.operators.metrics import minute_start, revenue_total
 from gamepulse.operators.rules import apply_rules
 from gamepulse.session import prepare_session
-from gamepulse.streaming.storage import batch_folder
+from gamepulse.streaming.storage import BatchFolders, batch_folder
 
 FOLD = 20
 
@@ -72,6 +73,7 @@ class MinuteCountries:
         self.root = root
         self.saved_state = saved_state
         self.lateness = dt.timedelta(minutes=lateness_minutes)
+        self.folders = BatchFolders()
         self._newest: dict[int, dt.datetime | None] = {}
 
     def _written(self, spark: SparkSession, batches) -> DataFrame:
@@ -111,7 +113,7 @@ class MinuteCountries:
         if batch_id:
             still_open = self._open(spark, batch_id - 1)
             rows = rows.where(still_open).unionByName(self._written(spark, [batch_id - 1]).where(still_open))
-        _user_minutes(rows).write.mode("overwrite").parquet(batch_folder(f"{self.root}/activity", batch_id))
+        self.folders.write(_user_minutes(rows), f"{self.root}/activity", batch_id)
 
         now, earlier = self._written(spark, [batch_id]), self._earlier_inits(spark, batch_id)
         still_open = self._open(spark, batch_id)
@@ -122,15 +124,13 @@ class MinuteCountries:
         report = located.where("purchases + matches > 0").groupBy("minute", "country").agg(
             F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"), F.sum("matches").alias("matches")
         )
-        report.withColumn("is_final", ~still_open).write.mode("overwrite").parquet(
-            batch_folder(f"{self.root}/report", batch_id)
-        )
+        self.folders.write(report.withColumn("is_final", ~still_open), f"{self.root}/report", batch_id)
         if batch_id % FOLD == FOLD - 1:
             closed = earlier.unionByName(now.where("init IS NOT NULL").select("user_id", "init", "minute"))
             closed = closed.where(F.col("minute").isNull() | ~still_open)
-            closed.groupBy("user_id").agg(F.max("init").alias("init")).write.mode("overwrite").parquet(
-                batch_folder(f"{self.root}/inits", batch_id)
-            )
+            self.folders.write(closed.groupBy("user_id").agg(F.max("init").alias("init")), f"{self.root}/inits", batch_id)
+            for name in ("inits", "activity"):  # what a replay of this batch would read stays
+                self.folders.expire(spark, f"{self.root}/{name}", batch_id - FOLD)
 
 
 def start(source: DataFrame, rules, report: MinuteCountries, checkpoint: str, trigger: dict | None = None):

@@ -21,6 +21,7 @@ from gamepulse.functions.events import INIT, KNOWN_KINDS, PURCHASE, acting_user,
 from gamepulse.operators import decode as D
 from gamepulse.operators.metrics import revenue_total
 from gamepulse.operators.rules import apply_rules
+from gamepulse.streaming import storage
 from gamepulse.streaming.storage import batch_folder
 
 USER_SLOTS = 64
@@ -146,7 +147,4 @@ def latest_rows(spark, root: str, keys: list[str]) -> DataFrame:
 
 def last_complete_batch(spark, root: str) -> DataFrame:
     """Rows of the newest micro-batch (complete-mode output holds every group)."""
-    from gamepulse.streaming.storage import complete_batches
-
-    done = complete_batches(spark, root)
-    return spark.read.parquet(batch_folder(root, done[-1]))
+    return spark.read.parquet(batch_folder(root, storage.last_complete_batch(spark, root)))

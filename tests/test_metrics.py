@@ -131,7 +131,7 @@ def test_player_win_rates(spark):
     assert got == {"a": (3, 2, 0.6667), "b": (2, 1, 0.5), "c": (1, 0, 0.0)}
 
 
-def test_incremental_lookup_update_equals_full_merge(spark):
+def test_lookup_with_changes_equals_full_merge(spark):
     prev = spark.createDataFrame(
         [("u1", "PT", 3, dt.datetime(2026, 3, 1)), ("u2", "US", 3, dt.datetime(2026, 3, 1)),
          ("u3", "DE", 2, dt.datetime(2026, 2, 28))],
@@ -141,7 +141,7 @@ def test_incremental_lookup_update_equals_full_merge(spark):
                 buy("u2", 1.0), init("u3", country=None), init(None, country="France"))
     now = dt.datetime(2026, 3, 2)
     full = sorted(tuple(r) for r in L.merge_state(prev, ev, 4, now).collect())
-    inc = sorted(tuple(r) for r in L.merge_state_incremental(prev, ev, 4, now).collect())
+    inc = sorted(tuple(r) for r in L.with_changes(prev, L.merge_state(prev.limit(0), ev, 4, now)).collect())
     assert inc == full
     assert [(r[0], r[1], r[2]) for r in inc] == [
         ("u1", "Norway", 4), ("u2", "US", 3), ("u3", "DE", 2), ("u4", "Italy", 4)]
