@@ -13,7 +13,7 @@ source with most of the rows still spreads over the cluster.
 
 Defined cases: a null text has no words; a null source is a source of its own,
 ordered last; documents without words take no part in the mix; rows that
-repeat a doc_id are placed one by one; an empty table gives an empty mix.
+repeat a doc_id or have none are placed one by one; an empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -32,8 +32,15 @@ GRID = 4096
 GOLDEN = 0.6180339887498949
 
 
+def _key() -> Column:
+    """The same number for rows equal in id, source and text only."""
+    return F.xxhash64("doc_id", F.isnull("source"), "source", F.isnull("text"), "text")
+
+
 def document_sizes(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    """doc_id, source and size in words; ``key`` and ``copy`` tell every row from all others."""
+    sizes = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), _key().alias("key"))
+    return sizes.withColumn("copy", F.row_number().over(W.partitionBy("key").orderBy("doc_id")))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
@@ -72,14 +79,14 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int)
 
 def _place(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     """Shuffle the documents of each source and give each its first word's place on the line."""
-    lot = F.xxhash64(F.lit("order"), F.col("doc_id"))
+    lot = F.xxhash64(F.lit("order"), F.col("key"), F.col("copy"))
     buckets = F.ceil(F.col("documents") / BUCKET_DOCUMENTS)
     dealt = (
         sizes.where("size > 0").withColumnRenamed("source", "own_source")
         .join(sources, F.col("own_source").eqNullSafe(F.col("source")))
         .withColumn("lot", lot)
-        .withColumn("bucket", F.pmod(F.xxhash64(F.lit("bucket"), F.col("doc_id")), buckets))
-        .select("source_no", "source_size", "target", "bucket", "lot", "doc_id", "size")
+        .withColumn("bucket", F.pmod(F.xxhash64(F.lit("bucket"), F.col("key"), F.col("copy")), buckets))
+        .select("source_no", "source_size", "target", "bucket", "lot", "key", "copy", "size")
     )
     before = W.partitionBy("source_no").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)
     starts = (
@@ -87,7 +94,7 @@ def _place(sizes: DataFrame, sources: DataFrame) -> DataFrame:
         .withColumn("bucket_start", F.coalesce(F.sum("bucket_size").over(before), F.lit(0)))
         .drop("bucket_size")
     )
-    inside = W.partitionBy("source_no", "bucket").orderBy("lot", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
+    inside = W.partitionBy("source_no", "bucket").orderBy("lot", "key", "copy").rowsBetween(W.unboundedPreceding, -1)
     return dealt.join(starts, ["source_no", "bucket"]).withColumn(
         "start", F.col("bucket_start") + F.coalesce(F.sum("size").over(inside), F.lit(0))
     )
@@ -153,7 +160,7 @@ def mix_sources(
 ) -> DataFrame:
     """The mix: one row for each piece of a document that a slot takes.
 
-    Columns: slot, doc_id, source_no, pass (0 for the first time through the
+    Columns: slot, key and copy of the document, source_no, pass (0 for the first time through the
     source), first_word and last_word (of the document, last excluded).
     """
     placed = _place(sizes, sources)
@@ -169,7 +176,7 @@ def mix_sources(
     first = F.greatest(F.col("from"), F.col("turn") * block_words)
     last = F.least(F.col("to"), (F.col("turn") + 1) * block_words)
     return pieces.join(schedule(sizes.sparkSession, sources, block_words), ["source_no", "turn"]).select(
-        "slot", "doc_id", "source_no", "pass",
+        "slot", "key", "copy", "source_no", "pass",
         (first - F.col("from")).alias("first_word"), (last - F.col("from")).alias("last_word"),
     )
 
@@ -177,18 +184,22 @@ def mix_sources(
 def mix_shares(
     documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeats: int = 3, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
-    """For each document, its size, its source's size and target, and the words the mix takes of it."""
+    """For each document, its size, its source's size and target, and the words the mix takes of it.
+
+    Also its source, and the first slot of the mix that it is in.
+    """
     space = Workspace(documents.sparkSession, "mixing")
     sizes = space.keep(document_sizes(documents), "sizes")
     sources = space.keep(source_targets(sizes, weights, max_repeats), "sources")
-    taken = mix_sources(sizes, sources, block_words).groupBy("doc_id").agg(
-        F.sum(F.col("last_word") - F.col("first_word")).alias("taken")
+    taken = mix_sources(sizes, sources, block_words).groupBy("key", "copy").agg(
+        F.sum(F.col("last_word") - F.col("first_word")).alias("taken"), F.min("slot").alias("first_slot")
     )
     rows = sizes.withColumnRenamed("source", "own_source").join(
         sources, F.col("own_source").eqNullSafe(F.col("source"))
     )
-    return rows.join(taken.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
+    return rows.drop("source").join(taken, ["key", "copy"], "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+        F.col("own_source").alias("source"), "first_slot",
     )
 
 
@@ -205,12 +216,13 @@ def mixed_documents(
     space = Workspace(documents.sparkSession, "mixing")
     sizes = space.keep(document_sizes(documents), "sizes")
     sources = space.keep(source_targets(sizes, weights, max_repeats), "sources")
-    turns = mix_sources(sizes, sources, block_words).groupBy("doc_id", "pass").agg(
+    turns = mix_sources(sizes, sources, block_words).groupBy("key", "copy", "pass").agg(
         F.min("slot").alias("slot"), F.max("last_word").alias("words")
-    )
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD}[\\x20\\x09-\\x0D]*)")), F.lit(1), F.col("words").cast("int")), "")
-    text = F.when(word_count(F.col("text")) > F.col("words"), cut).otherwise(F.col("text"))
-    own = documents.select(F.col("doc_id").alias("id"), F.struct("*").alias("document"), "text")
-    mixed = own.join(turns, F.col("id").eqNullSafe(F.col("doc_id")))
+    ).groupBy("key").agg(F.collect_list(F.struct("slot", "pass", "words", "copy")).alias("turns"))
+    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD}[\\x20\\x09-\\x0D]*)")), F.lit(1), F.col("mix.words").cast("int")), "")
+    text = F.when(word_count(F.col("text")) > F.col("mix.words"), cut).otherwise(F.col("text"))
+    own = documents.select(_key().alias("key"), F.struct("*").alias("document"), "text").join(turns, "key")
+    copy = F.row_number().over(W.partitionBy("key").orderBy("document.doc_id"))
+    mixed = own.withColumn("copy", copy).withColumn("mix", F.explode(F.filter("turns", lambda t: t["copy"] == F.col("copy"))))
     columns = [text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns if c != "mix"]
-    return mixed.select(*columns, F.struct("slot", "pass", "words").alias("mix"))
+    return mixed.select(*columns, F.struct("mix.slot", "mix.pass", "mix.words").alias("mix"))

@@ -15,14 +15,16 @@ similarity of at least ``percent`` / 100. Steps:
 Signatures are compared before texts are. A sketch keeps 4 bits of 480 minima;
 pairs whose sketches differ in more places than those of similar texts do, by
 4.5 standard deviations, go no further. This leaves out texts that share only a
-common passage, and the more distant members of a large family of copies.
+common passage, and the more distant members of a large family of copies. The few
+minima that texts of up to ``SHORT`` shingles have vary more, so these are always
+compared in full.
 
 Candidates are confirmed on the full shingle sets of whole texts. With 40
 bands of 6 rows, a pair at similarity 0.8 is missed once in about 190,000.
 
 Defined cases: null and empty texts have no shingles and are linked with
 nothing; a text shorter than a shingle is one shingle; a document without an
-id stays by itself; repeated rows of a doc_id get the same answer.
+id joins the group of its text but is always kept; repeated rows of a doc_id get the same answer.
 """
 
 from __future__ import annotations
@@ -41,6 +43,7 @@ from gamepulse.llm.text import common, shingle_set
 
 BANDS, ROWS = 40, 6
 SKETCH_MINIMA = 2 * BANDS * ROWS
+SHORT = 64
 ONES = 0x1111111111111111
 
 
@@ -50,8 +53,8 @@ def _sketch(signature: np.ndarray) -> np.ndarray:
     return (bits[::2] << 4 | bits[1::2]).view(np.int64)
 
 
-def _alike(one: str, other: str, percent: int) -> Column:
-    """Whether two sketches differ in no more places than those of similar texts do."""
+def _alike(one: str, other: str, size: str, percent: int) -> Column:
+    """Whether two sketches differ in no more places than those of similar texts do, or belong to short texts."""
     odds = (1 - percent / 100) * 15 / 16
     most = SKETCH_MINIMA * odds + 4.5 * (SKETCH_MINIMA * odds * (1 - odds)) ** 0.5
     differing = F.lit(0)
@@ -60,7 +63,7 @@ def _alike(one: str, other: str, percent: int) -> Column:
         pairs = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
         places = pairs.bitwiseOR(F.shiftrightunsigned(pairs, 2)).bitwiseAND(F.lit(ONES))
         differing += F.bit_count(places)
-    return differing <= F.lit(most)
+    return (differing <= F.lit(most)) | (F.col(size) <= SHORT)
 
 
 def _describe(shingle_words: int):
@@ -140,8 +143,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     leaders = sketches.select(F.col("node").alias("leader"), F.col("sketch").alias("leader_sketch"))
     stars = (
-        members.where("node != leader").select("node", "leader", "sketch").distinct()
-        .join(leaders, "leader").where(_alike("sketch", "leader_sketch", percent))
+        members.where("node != leader").select("node", "leader", "sketch", "size").distinct()
+        .join(leaders, "leader").where(_alike("sketch", "leader_sketch", "size", percent))
         .select(F.col("node").alias("a"), F.col("leader").alias("b"))
     )
     links = space.keep(_links(stars, compared, shingle_words, percent), "star-links")
@@ -165,7 +168,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         one.join(other, F.col("one.band") == F.col("other.band"))
         .where("one.component != other.component AND (other.component = other.main OR one.node > other.node)")
         .where(f"100 * least(one.size, other.size) >= {percent} * greatest(one.size, other.size)")
-        .where(_alike("one.sketch", "other.sketch", percent))
+        .where(_alike("one.sketch", "other.sketch", "one.size", percent))
         # a pair that shares several bands is taken in one of them
         .where(F.array_min(F.array_intersect("one.own_bands", "other.own_bands")) == F.col("one.band"))
         .select(F.greatest("one.node", "other.node").alias("a"), F.least("one.node", "other.node").alias("b"))

@@ -8,7 +8,8 @@ neither has seen, calibrates both views into one probability. This is done for
 each label, here quality and toxic, and every document is scored.
 
 The models are fitted on at most ``SAMPLE`` labelled and ``SAMPLE`` unlabelled
-documents, drawn by a hash of the id; scoring covers all documents.
+documents, drawn by a hash of the id, and ``RARE`` more for each value of a label, so
+that a rare one is learned from a large table too. Scoring covers all documents.
 
 Defined cases: a null or empty text has no words and is scored by its metadata
 and its empty make-up; null metadata is a value of its own; labels that are null
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from gamepulse.llm.text import hash_words, split_words
 
 SAMPLE = 8000
+RARE = 500
 FEWEST = 20
 WORDS = 400
 ROUNDS = 3
@@ -152,11 +154,16 @@ def co_train(words: list[np.ndarray], makeup: np.ndarray, metadata: np.ndarray,
 
 
 def _sampled(documents: DataFrame, labels: DataFrame) -> pd.DataFrame:
-    """At most SAMPLE labelled and SAMPLE unlabelled documents, with their labels and features."""
+    """Up to SAMPLE labelled and SAMPLE unlabelled documents and RARE of each label value, with labels and features."""
     once = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     ids = documents.select("doc_id").where("doc_id IS NOT NULL").distinct()
     lot = F.xxhash64(F.lit("quality"), F.col("doc_id"))
-    labelled = ids.join(once, "doc_id").orderBy(lot, "doc_id").limit(SAMPLE)
+    usable = ids.join(once, "doc_id")
+    labelled = usable.orderBy(lot, "doc_id").limit(SAMPLE)
+    for value in ("quality = 0", "quality = 1", "toxic = 0", "toxic = 1"):
+        # The same order, so that these are new rows only where the value is rare.
+        labelled = labelled.unionByName(usable.where(value).orderBy(lot, "doc_id").limit(RARE))
+    labelled = labelled.distinct()
     others = ids.join(once, "doc_id", "left_anti").orderBy(lot, "doc_id").limit(SAMPLE)
     drawn = labelled.unionByName(others, allowMissingColumns=True)
 
@@ -165,7 +172,7 @@ def _sampled(documents: DataFrame, labels: DataFrame) -> pd.DataFrame:
             found = [_word_set(text) for text in batch["text"]]
             yield batch.drop(columns="text").assign(words=[w.tobytes() for w, _ in found], makeup=[m for _, m in found])
 
-    # The drawn ids are at most 2 * SAMPLE rows.
+    # The drawn ids are at most 2 * SAMPLE + 4 * RARE rows.
     rows = documents.select("doc_id", "text", *_metadata_columns(documents)).join(F.broadcast(drawn), "doc_id")
     schema = "doc_id {}, source string, lang string, n_chars double, quality double, toxic double, words binary, makeup array<double>"
     cast = rows.withColumns({"quality": F.col("quality").cast("double"), "toxic": F.col("toxic").cast("double")})

@@ -1,6 +1,7 @@
 """WARC archives as a Spark data source, ``format("warc")``.
 
-Reading plans one partition for about ``split_bytes`` of archive files. Each
+Reading plans one partition for about ``split_bytes`` of archive files, and smaller ones
+if there would be fewer than ``least_splits``. Each
 record is a gzip member of its own or plain text. The reader parses a record's
 headers first, and filters on record_type, record_id, target_uri, refers_to and
 payload_digest are applied to them there. The payload of a record that is
@@ -37,6 +38,7 @@ from pyspark.sql.datasource import (
     EqualTo,
     In,
     InputPartition,
+    IsNotNull,
     WriterCommitMessage,
 )
 from pyspark.sql.types import StringType
@@ -54,7 +56,7 @@ HEADERS = {
     "refers_to": "warc-refers-to",
     "payload_digest": "warc-payload-digest",
 }
-FILE_BYTES = 512 << 20
+FILE_BYTES = 128 << 20
 SPLIT_BYTES = 128 << 20
 CHUNK = 1 << 16
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -153,6 +155,16 @@ def _values(headers: dict[str, str]) -> dict[str, str | None]:
     return values
 
 
+class _Present:
+    """All values but null, as a set of wanted ones."""
+
+    def __contains__(self, value) -> bool:
+        return value is not None
+
+    def __and__(self, values):
+        return values  # which hold no null
+
+
 def read_records(stream, wanted: dict[str, set], columns: list[str]):
     """The records of one archive whose header values are among those ``wanted``."""
     archive = _Archive(stream)
@@ -186,15 +198,17 @@ class Written(WriterCommitMessage):
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, folder: str, columns: list[str], split_bytes: int):
-        self.folder, self.columns, self.split_bytes = folder, columns, split_bytes
+    def __init__(self, folder: str, columns: list[str], split_bytes: int, least_splits: int):
+        self.folder, self.columns, self.split_bytes, self.least_splits = folder, columns, split_bytes, least_splits
         self.wanted: dict[str, set] = {}
 
     def pushFilters(self, filters):
         for f in filters:
-            column = f.attribute[0] if isinstance(f, (EqualTo, In)) and len(f.attribute) == 1 else None
-            if column in HEADERS:
-                values = {f.value} if isinstance(f, EqualTo) else set(f.value)
+            column = f.attribute[0] if isinstance(f, (EqualTo, In, IsNotNull)) and len(f.attribute) == 1 else None
+            if column in HEADERS and isinstance(f, IsNotNull):
+                self.wanted.setdefault(column, _Present())
+            elif column in HEADERS:
+                values = ({f.value} if isinstance(f, EqualTo) else set(f.value)) - {None}
                 self.wanted[column] = self.wanted.get(column, values) & values
             else:
                 yield f
@@ -210,11 +224,13 @@ class WarcReader(DataSourceReader):
         return [(f.path, f.size) for f in found if f.base_name.endswith((".warc", ".warc.gz"))]
 
     def partitions(self):
+        files = sorted(self._files())
+        split = min(self.split_bytes, sum(size for _, size in files) // self.least_splits)
         groups, room = [], 0
-        for path, size in sorted(self._files()):
-            if size > room:
+        for path, size in files:
+            if not groups or size > room:
                 groups.append(Files([]))
-                room = self.split_bytes
+                room = split
             groups[-1].paths.append(path)
             room -= size
         return groups or [Files([])]
@@ -278,7 +294,10 @@ class WarcSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> WarcReader:
-        return WarcReader(self.options["path"], schema.fieldNames(), int(self.options.get("split_bytes", SPLIT_BYTES)))
+        return WarcReader(
+            self.options["path"], schema.fieldNames(), int(self.options.get("split_bytes", SPLIT_BYTES)),
+            int(self.options.get("least_splits", 1)),
+        )
 
     def writer(self, schema, overwrite) -> WarcWriter:
         return WarcWriter(self.options["path"], int(self.options.get("file_bytes", FILE_BYTES)))
@@ -288,7 +307,7 @@ def read_warc(spark: SparkSession, folder: str, columns: str = SCHEMA) -> DataFr
     """The records of a folder's archives; name only the columns you need."""
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    return spark.read.format("warc").schema(columns).load(folder)
+    return spark.read.format("warc").schema(columns).option("least_splits", spark.sparkContext.defaultParallelism).load(folder)
 
 
 def write_warc(records: DataFrame, folder: str) -> None:

@@ -59,6 +59,20 @@ def test_mixed_documents_keep_columns_and_cut_one_text_a_source(spark):
     assert all(abs(words.get(s, 0) - target[s]) <= 1 for s in target)
 
 
+def test_repeated_and_missing_ids_are_mixed_one_by_one(spark):
+    rows = [(1, "a b c", "x")] * 3 + [(1, "a b", "x"), (1, "a b c", None)] + [(None, "d e f g", "x")] * 2 + [(None, "h " * 40, "y"), (None, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    shares = mixing.mix_shares(documents, block_words=4).collect()
+    assert sorted((repr(r.doc_id), r.size) for r in shares) == sorted((repr(i), len((t or "").split())) for i, t, _ in rows)
+    _, target = _targets([(s, len((t or "").split())) for _, t, s in rows], (5, 2, 1), 3)
+    mixed = mixing.mixed_documents(documents, block_words=4).collect()
+    for source in target:
+        taken = sum(r.taken for r in shares if r.source == source)
+        assert abs(taken - target[source]) <= 1
+        assert sum(len(r.text.split()) for r in mixed if r.source == source) == taken
+    assert all(r.taken <= 3 * r.size and (r.first_slot is None) == (r.taken == 0) for r in shares)
+
+
 def test_empty_and_wordless_tables(spark):
     assert mixing.mix_shares(_documents(spark, [])).count() == 0
     assert [r.taken for r in mixing.mix_shares(_documents(spark, [("a", 0), (None, None)])).collect()] == [0, 0]

@@ -69,3 +69,13 @@ def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5), (2, 1)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), Workspace(spark, "test"), "c").collect()
     assert {r.node: r.component for r in found} == {i: 1 for i in range(2, 41)} | {i: 100 for i in range(101, 160)}
+
+
+def test_very_short_texts_at_the_limit_are_found(spark):
+    draw = random.Random(9)
+    rows = []
+    for i in range(3000):
+        words = ["".join(draw.choice("abcdefgh") for _ in range(6)) for _ in range(9)]
+        rows += [(2 * i, " ".join(words), None), (2 * i + 1, " ".join(words[:8]), None)]  # 5 and 4 shingles, 4 of them shared
+    found = near_duplicates(spark.createDataFrame(rows, COLUMNS)).where("NOT kept").collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(2 * i + 1, 2 * i) for i in range(3000)}

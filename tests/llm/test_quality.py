@@ -2,6 +2,7 @@
 
 import random
 
+from gamepulse.llm import quality
 from gamepulse.llm.quality import drop_rejected, score_documents, train
 
 COLUMNS = "doc_id long, text string, source string, lang string, n_chars long, quality int"
@@ -33,6 +34,15 @@ def test_held_out_accuracy(spark):
     assert {r.doc_id for r in kept.select("doc_id").collect()} == {r.doc_id for r in scored if r.accepted}
 
 
+def test_a_rare_label_is_learned_from_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE", 60)
+    rows, truth = _documents(1500)
+    documents = spark.createDataFrame(rows, COLUMNS)
+    models = train(documents, spark.createDataFrame([(i, *truth[i]) for i in range(1500)], "doc_id long, quality int, toxic int"))
+    right = [(r.toxic >= 0.5) == truth[r.doc_id][1] for r in score_documents(documents, models).collect()]
+    assert sum(right) > 0.97 * len(right)
+
+
 def test_odd_rows_and_missing_labels(spark):
     rows = [(None, None, None, None, None, None), (1, "", "", "", -5, 0), (2, "word " * 100_000, "s", "de", 1, 0), (2, "word", "s", "de", 1, 0)]
     documents = spark.createDataFrame(rows, COLUMNS)

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -37,8 +38,11 @@ def test_filters_reach_the_reader(spark):
     folder = Workspace(spark, "test-warc").folder
     warc.write_warc(warc.page_records(pages), folder)
     found = warc.read_warc(spark, folder, "record_id string, record_type string").where(F.col("record_type") == "revisit")
-    assert "Filter" not in found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"\bFilter\b", found._jdf.queryExecution().executedPlan().toString())
     assert sorted(r.record_id for r in found.collect()) == ["urn:page:1", "urn:page:3"]
+    named = warc.read_warc(spark, folder, "record_id string, refers_to string").where("refers_to IS NOT NULL")
+    assert sorted(r.record_id for r in named.collect()) == ["urn:page:1", "urn:page:3"]
+    assert warc.read_warc(spark, folder).rdd.getNumPartitions() > 1
 
 
 def test_plain_records_are_passed_over():
