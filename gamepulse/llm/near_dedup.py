@@ -43,7 +43,7 @@ from gamepulse.llm.text import common, shingle_set
 
 BANDS, ROWS = 40, 6
 SKETCH_MINIMA = 2 * BANDS * ROWS
-SHORT = 64
+SHORT = 16
 ONES = 0x1111111111111111
 
 
