@@ -81,6 +81,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "user_sessions": Rp.user_sessions,
     "daily_retention": Rp.daily_retention,
     "user_country_periods": Rp.user_country_periods,
+    "player_ratings": O.player_ratings,
+    "churn_scores": O.churn_scores,
+    "active_users_by_span": O.active_users_by_span,
     "player_win_rates": Rp.player_win_rates,
     "table_row_count": Rp.table_row_count,
     "table_event_distribution": Rp.table_event_distribution,
