@@ -26,6 +26,8 @@ empty benchmark finds nothing.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -198,21 +200,44 @@ def _find_leaks(items: list[tuple[object, str]]):
     return run
 
 
+def _leaky(items: list[tuple[object, str]]):
+    """Column function: whether a text holds one of the items."""
+    find = _find_leaks(items)
+
+    @F.pandas_udf("boolean")
+    def leaky(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        places = np.arange(0)
+
+        def numbered():
+            nonlocal places
+            for batch in texts:
+                places = np.arange(len(batch))
+                yield pd.DataFrame({"doc_id": places, "text": batch.array})
+
+        for leaks in find(numbered()):
+            yield pd.Series(np.isin(places, leaks["doc_id"].to_numpy(np.int64)))
+
+    return leaky
+
+
+def _passes(benchmark: DataFrame) -> Iterator[list[tuple[object, str]]]:
+    """The different items, at most about PASS_ITEMS at a time."""
+    items = benchmark.select("item_id", "text").distinct()
+    passes = -(-items.count() // PASS_ITEMS)
+    for i in range(passes):
+        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()]
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id and overlap for each benchmark item found in a document."""
     id_type, item_type = (t.schema[c].dataType.simpleString() for t, c in ((documents, "doc_id"), (benchmark, "item_id")))
     schema = f"doc_id {id_type}, item_id {item_type}, overlap double"
-    items = benchmark.select("item_id", "text").distinct()
-    passes = -(-items.count() // PASS_ITEMS)
-    found = documents.sparkSession.createDataFrame([], schema)
-    for i in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()
-        leaked = documents.select("doc_id", "text").mapInPandas(_find_leaks([tuple(r) for r in rows]), schema)
-        found = found.unionByName(leaked) if i else leaked
-    return found
+    found = [documents.select("doc_id", "text").mapInPandas(_find_leaks(items), schema) for items in _passes(benchmark)]
+    return reduce(DataFrame.unionByName, found) if found else documents.sparkSession.createDataFrame([], schema)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark item."""
-    leaked = benchmark_leaks(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaked, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` without those that hold a benchmark item; each row is judged by itself, whatever its id."""
+    for items in _passes(benchmark):
+        documents = documents.where(~_leaky(items)("text"))
+    return documents

@@ -188,6 +188,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one document of each group of near duplicates, the one of least doc_id."""
-    dropped = near_duplicates(documents, shingle_words, percent).where("NOT kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with one document of each group of near duplicates, the one of least doc_id.
+
+    Each row counts as a document of its own, also where ids are missing or repeated. A row
+    without an id stays only if its whole group has none.
+    """
+    space = Workspace(documents.sparkSession, "numbered-documents")
+    # Written once, as the numbers could differ if they were computed again.
+    numbered = space.keep(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "documents")
+    ids = numbered.select("row", F.col("document.doc_id").alias("id"))
+    texts = numbered.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text"))
+    groups = near_duplicates(texts, shingle_words, percent).select(F.col("doc_id").alias("row"), "component_id")
+    groups = space.keep(groups.join(ids, "row"), "groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("first"))
+    dropped = groups.join(first, "component_id").where("row != first.row").select("row")
+    return numbered.join(dropped, "row", "left_anti").select("document.*")

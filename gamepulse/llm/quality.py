@@ -196,19 +196,21 @@ def train(documents: DataFrame, labels: DataFrame) -> dict[str, CoTrained]:
     return {name: co_train(words, makeup, metadata, sample[name].to_numpy(float), default) for name, default in ACCEPTED.items()}
 
 
+def _scores(rows: pd.DataFrame, models: dict[str, CoTrained]) -> pd.DataFrame:
+    """The probability of each label, and accepted, for rows of text and metadata."""
+    found = [_word_set(text) for text in rows["text"]]
+    views = [w for w, _ in found], np.stack([m for _, m in found]), _metadata(rows)
+    quality, toxic = (models[name].score(*views) for name in ACCEPTED)
+    return pd.DataFrame({"quality": quality, "toxic": toxic, "accepted": (quality >= 0.5) & (toxic < 0.5)})
+
+
 def score_documents(documents: DataFrame, models: dict[str, CoTrained]) -> DataFrame:
     """doc_id, the probability of each label, and accepted: good quality likelier than not, toxicity not."""
 
     def run(batches):
         for batch in batches:
-            if batch.empty:
-                continue
-            found = [_word_set(text) for text in batch["text"]]
-            views = [w for w, _ in found], np.stack([m for _, m in found]), _metadata(batch)
-            quality, toxic = (models[name].score(*views) for name in ACCEPTED)
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "quality": quality, "toxic": toxic, "accepted": (quality >= 0.5) & (toxic < 0.5),
-            })
+            if not batch.empty:
+                yield _scores(batch, models).assign(doc_id=batch["doc_id"].array)
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text", *_metadata_columns(documents)).mapInPandas(
@@ -217,6 +219,12 @@ def score_documents(documents: DataFrame, models: dict[str, CoTrained]) -> DataF
 
 
 def drop_rejected(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` without those that the trained classifier rejects."""
-    rejected = score_documents(documents, train(documents, labels)).where("NOT accepted").select("doc_id")
-    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` without those that the trained classifier rejects; each row is judged by itself, whatever its id."""
+    models = train(documents, labels)
+
+    @F.pandas_udf("boolean")
+    def accepted(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.Series:
+        rows = pd.DataFrame({"text": text, "source": source, "lang": lang, "n_chars": n_chars})
+        return pd.Series([], dtype=bool) if rows.empty else _scores(rows, models)["accepted"]
+
+    return documents.where(accepted("text", *_metadata_columns(documents)))

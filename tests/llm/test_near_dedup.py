@@ -65,6 +65,13 @@ def test_empty_table_null_ids_and_repeated_rows(spark):
     assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in got) == [(0, 3, True), (3, 3, True), (3, 3, True), (7, 3, False)]
 
 
+def test_one_row_of_a_group_stays_whatever_the_ids(spark):
+    rows = [(None, "a b c d e f", 0), (3, "a b c d e f", 1), (3, "a b c d e f", 2), (3, "other words under the same id", 3)]
+    rows += [(None, "both without an id at all", 4), (None, "both without an id at all", 5), (9, None, 6), (9, "", 7)]
+    kept = [r.component for r in drop_near_duplicates(spark.createDataFrame(rows, COLUMNS).coalesce(1)).collect()]
+    assert sorted(kept) == [1, 3, 4, 6, 7]
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5), (2, 1)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), Workspace(spark, "test"), "c").collect()
