@@ -46,6 +46,14 @@ def test_ratings_are_the_direct_solution(spark, tmp_path):
     assert ratings.player_ratings(spark.createDataFrame(rows[-1:], SCHEMA), f"{tmp_path}/b").count() == 0
 
 
+def test_ratings_send_no_players_through_the_driver(spark):
+    pairs = spark.createDataFrame([("a", "b", 1, 1), ("b", "a", 0, 1)], "player string, opponent string, wins long, matches long")
+    players = spark.createDataFrame([("a", 1, 0.0), ("b", 1, 0.0)], "player string, matches long, strength double")
+    excess = ratings.excess_wins(pairs, players)
+    assert "Broadcast" not in excess._jdf.queryExecution().executedPlan().toString()
+    assert {r.player: r.excess for r in excess.collect()} == {"a": 0.5, "b": -0.5}
+
+
 def test_users_over_spans_of_days(spark, tmp_path):
     draw, exact, loads = random.Random(5), defaultdict(set), []
     for load in range(2):
