@@ -1,8 +1,9 @@
 """Decoding raw messages into the canonical event frame.
 
-A payload is parsed once into a variant; every typed field is read from that
-variant. Messages whose payload is not one JSON object are split off to a
-reject output rather than decoded into empty rows.
+A payload is parsed once. Where all of it matters it becomes a variant; the event
+columns need some of its members only and are read without the rest. Messages whose
+payload is not one JSON object are split off to a reject output rather than decoded
+into empty rows.
 """
 
 from __future__ import annotations
@@ -43,6 +44,10 @@ WIDE_COLUMNS = (
 )
 
 
+# JSON as the variant parser takes it.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _doc_expr() -> Column:
     """The payload as a variant, NULL unless it is one JSON object and nothing else.
 
@@ -57,6 +62,22 @@ def _doc_expr() -> Column:
     return F.transform(F.array(pair), whole)[0]  # a lambda, so that the text is parsed once
 
 
+def _read_members(raw: DataFrame, members: dict[str, str], keep) -> tuple[DataFrame, Column]:
+    """``keep`` and ``_read``, whose first element has the payload's ``members``, given with their types.
+
+    Also returns whether the payload is one JSON object and nothing else, which the
+    text's own hash in the second element shows, as in ``_doc_expr``. The other
+    members are skipped, which takes far less time than a variant of the payload.
+    """
+    fields = ", ".join(f"`{key}`: {kind}" for key, kind in members.items())
+    text, mark = F.col("_text"), F.xxhash64("_text")
+    pair = F.concat(F.lit("["), text, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]"))
+    read = F.from_json(pair, f"array<struct<{fields}, _mark: bigint>>", STRICT_JSON)
+    texts = raw.select(*keep, payload_text(F.col("payload")).alias("_text"))
+    marked = texts.select(*keep, mark.alias("_hash"), F.when(looks_like_object(text), read).alias("_read"))
+    return marked, F.col("_read")[1]["_mark"] == F.col("_hash")
+
+
 def parse_messages(raw: DataFrame) -> DataFrame:
     """Add ``doc``, the payload as a variant, NULL unless it is one JSON object."""
     return raw.withColumn("doc", _doc_expr())
@@ -109,17 +130,18 @@ PM_A = "user-a-postmatch-info"
 PM_B = "user-b-postmatch-info"
 PM_KEYS = ("coin-balance-after-match", "level-after-match", "device", "platform")
 
-WIDE_PATHS = (
-    [(k,) for k, _ in TEXT_FIELDS]
-    + [("game-tier",), ("duration",), ("purchase_value",), ("product-id",), ("time",)]
-    + [(pm,) for pm in (PM_A, PM_B)]
-    + [(pm, k) for pm in (PM_A, PM_B) for k in PM_KEYS]
-)
+_POSTMATCH = "struct<" + ", ".join(f"`{key}`: variant" for key in PM_KEYS) + ">"
+EVENT_MEMBERS = {
+    **{key: "variant" for key, _ in TEXT_FIELDS},
+    **dict.fromkeys(("game-tier", "duration", "purchase_value", "product-id", "time"), "variant"),
+    PM_A: "variant",
+    PM_B: "variant",
+}
 
 
 def _postmatch(key: str) -> Column:
     return F.when(
-        J.is_object_tag(F.col(slot((key,)) + "_t")),
+        F.col(slot((key,))).isNotNull(),
         F.struct(
             _long(key, "coin-balance-after-match").alias("coin_balance_after_match"),
             _long(key, "level-after-match").alias("level_after_match"),
@@ -144,15 +166,35 @@ def event_fields() -> list[Column]:
     return cols
 
 
-def decode_parsed(parsed: DataFrame, keep=("kafka_partition", "kafka_offset", "broker_ts")) -> DataFrame:
-    """Typed event columns of already parsed messages (``doc`` not NULL)."""
-    members = with_members(parsed, WIDE_PATHS, keep)
-    return members.select(*keep, *event_fields())
+def _typed(members: DataFrame, keep) -> DataFrame:
+    """Typed event columns from one column for each of ``EVENT_MEMBERS``."""
+    for key in (PM_A, PM_B):  # NULL unless it is an object
+        members = members.withColumn(key, F.try_variant_get(F.col(f"`{key}`"), "$", _POSTMATCH))
+    values = {(key,): F.col(f"`{key}`") for key in EVENT_MEMBERS}
+    nested = {(key, inner): F.col(f"`{key}`")[inner] for key in (PM_A, PM_B) for inner in PM_KEYS}
+    tagged = [path for path in (*values, *nested) if path not in ((PM_A,), (PM_B,))]
+    slots = members.select(*keep, *[value.alias(slot(path)) for path, value in (values | nested).items()])
+    tags = slots.select("*", *[J.type_tag(F.col(slot(path))).alias(slot(path) + "_t") for path in tagged])
+    return tags.select(*keep, *event_fields())
+
+
+def read_events(raw: DataFrame, keep=("kafka_partition", "kafka_offset", "broker_ts", "payload")) -> DataFrame:
+    """Add ``event``, the members that the event columns come from, NULL unless the payload is one JSON object."""
+    read, whole = _read_members(raw, EVENT_MEMBERS, keep)
+    return read.select(*keep, F.when(whole, F.col("_read")[0]).alias("event"))
+
+
+def decode_read(read: DataFrame, keep=("kafka_partition", "kafka_offset", "broker_ts")) -> DataFrame:
+    """Typed event columns of messages from ``read_events`` (``event`` not NULL)."""
+    return _typed(read.select(*keep, "event.*"), keep)
 
 
 def decode_wide(raw: DataFrame) -> DataFrame:
     """One typed row per message holding one JSON object; other messages drop out."""
-    return decode_parsed(parsed_objects(raw))
+    keep = ("kafka_partition", "kafka_offset", "broker_ts")
+    read, whole = _read_members(raw, EVENT_MEMBERS, keep)
+    # Not a filter, which would be pushed below the projection that parses.
+    return _typed(read.select(*keep, F.inline(F.when(whole, F.slice("_read", 1, 1)))), keep)
 
 
 INIT_PATHS = [("event-type",), ("time",), ("user-id",), ("country",), ("platform",)]
@@ -176,9 +218,9 @@ def unparseable(raw: DataFrame) -> DataFrame:
     return rejected(parse_messages(raw))
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The unparseable ones of parsed messages."""
-    return parsed.where(F.col("doc").isNull()).select(
+def rejected(parsed: DataFrame, value: str = "doc") -> DataFrame:
+    """The unparseable ones of parsed messages, whose ``value`` is NULL."""
+    return parsed.where(F.col(value).isNull()).select(
         "kafka_partition",
         "kafka_offset",
         "broker_ts",

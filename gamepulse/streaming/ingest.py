@@ -31,10 +31,10 @@ class TableLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prepare_session(spark)
-        parsed = D.parse_messages(batch).persist()
+        parsed = D.read_events(batch).persist()
         try:
-            ST.write_folder(D.rejected(parsed), batch_folder(self.reject_folder, batch_id))
-            events = apply_rules(D.decode_parsed(parsed.where(F.col("doc").isNotNull())), self.rules)
+            ST.write_folder(D.rejected(parsed, "event"), batch_folder(self.reject_folder, batch_id))
+            events = apply_rules(D.decode_read(parsed.where(F.col("event").isNotNull())), self.rules)
             live_table.append_load(spark, events, self.table, batch_id)
         finally:
             parsed.unpersist()

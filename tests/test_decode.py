@@ -116,3 +116,16 @@ def test_text_after_the_object_is_refused(spark):
     payloads = ['{"event-type":"init"} {"b":2}', '{"event-type":"init"} x}', '{"event-type":"init"},{}', '{"a":1},5],{}', ' {"event-type":"init"} \n']
     assert [r.event_type for r in D.decode_wide(raw_frame(spark, payloads)).collect()] == ["init"]
     assert D.unparseable(raw_frame(spark, payloads)).count() == 4
+
+
+def test_event_columns_need_no_variant_of_the_whole_payload(spark):
+    # Made-up payloads; the last value of a repeated key counts, whatever its type.
+    payloads = [
+        '{"user-a-postmatch-info":{"device":"x"},"user-a-postmatch-info":5,"other":[1]}',
+        '{"user-a-postmatch-info":[1],"user-b-postmatch-info":{"device":"y"}}',
+    ]
+    events = D.decode_wide(raw_frame(spark, payloads))
+    assert "parseJson" not in events._jdf.queryExecution().executedPlan().toString()
+    rows = events.orderBy("kafka_offset").collect()
+    assert [r.user_a_postmatch_info for r in rows] == [None, None]
+    assert [r.user_b_postmatch_info and r.user_b_postmatch_info.device for r in rows] == [None, "y"]
