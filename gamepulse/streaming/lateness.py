@@ -19,8 +19,14 @@ from gamepulse.session import prepare_session
 from gamepulse.streaming.storage import batch_folder
 
 
+def timed_messages(events: DataFrame) -> DataFrame:
+    """(delay, event_time, known) of each event with a time; known kinds are those that the metrics count."""
+    known = F.coalesce(F.col("event_type").isin(*KNOWN_KINDS), F.lit(False))
+    return events.where(F.col("event_time").isNotNull()).select(delay_seconds().alias("delay"), "event_time", known.alias("known"))
+
+
 class LatenessMonitor:
-    """``foreachBatch`` function writing one row for each micro-batch under its id."""
+    """``foreachBatch`` function writing one row for each micro-batch of ``timed_messages`` under its id."""
 
     def __init__(self, rules, root: str, lateness_minutes: int = 10):
         self.rules = list(rules)
@@ -36,10 +42,9 @@ class LatenessMonitor:
         newest_before = F.lit(before).cast("timestamp")
         watermark = newest_before - F.make_dt_interval(mins=F.lit(self.lateness_minutes))
         window_end = F.date_trunc("minute", "event_time") + F.make_dt_interval(mins=F.lit(1))
-        known = F.col("event_type").isin(*KNOWN_KINDS)
-        timed = apply_rules(D.decode_wide(batch), self.rules).where(F.col("event_time").isNotNull())
-        report = timed.agg(
-            *lateness_counts(delay_seconds()),
+        known = F.col("known")
+        report = batch.agg(
+            *lateness_counts(F.col("delay")),
             F.count_if(known & (window_end <= watermark)).alias("dropped"),
             F.greatest(F.max(F.when(known, F.col("event_time"))), newest_before).alias("newest"),
         )
@@ -48,7 +53,10 @@ class LatenessMonitor:
 
 def start(source: DataFrame, monitor: LatenessMonitor, checkpoint: str, trigger: dict | None = None):
     """Start the monitor; ``trigger`` defaults to one batch per minute."""
-    writer = source.writeStream.foreachBatch(monitor).option("checkpointLocation", checkpoint)
+    prepare_session(source.sparkSession)
+    # Decoding is part of the stream, so that its plan is built once and not for every batch.
+    timed = timed_messages(apply_rules(D.decode_wide(source), monitor.rules))
+    writer = timed.writeStream.foreachBatch(monitor).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
 

@@ -64,3 +64,18 @@ def test_lateness_monitor_keeps_the_watermark_over_a_restart(spark, tmp_path):
     assert sorted(map(tuple, lateness.read_lateness(spark, out).collect())) == [
         (0, 2, 1, 1, 0), (1, 1, 1, 0, 1), (2, 1, 1, 0, 0), (3, 0, 0, 0, 0),
     ]
+
+
+def test_lateness_monitor_gets_its_batches_decoded(spark, tmp_path):
+    _publish(spark, tmp_path / "topic", BATCHES[:1])
+    columns = []
+    monitor = lateness.LatenessMonitor([], str(tmp_path / "out"))
+
+    class Watched(lateness.LatenessMonitor):
+        def __call__(self, batch, batch_id):
+            columns.append(batch.columns)
+            monitor(batch, batch_id)
+
+    source = stream_raw_topic(spark, str(tmp_path / "topic" / "*"))
+    lateness.start(source, Watched([], monitor.root), str(tmp_path / "ckpt"), {"availableNow": True}).awaitTermination()
+    assert columns == [["delay", "event_time", "known"]]
