@@ -14,7 +14,7 @@ updated as rows arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions.events import INIT, KNOWN_KINDS, PURCHASE, acting_user, money, utc_date
@@ -93,6 +93,16 @@ class BatchWriter:
 CURRENT_WATERMARK_SETTINGS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
+def state_partitions(spark: SparkSession) -> dict[str, str]:
+    """A setting for at most one state partition per core.
+
+    Every trigger loads and commits each of them, however few rows it holds, and the
+    state of the open minutes is small.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {"spark.sql.shuffle.partitions": str(min(configured, spark.sparkContext.defaultParallelism))}
+
+
 def start(
     frame: DataFrame,
     root: str,
@@ -133,7 +143,8 @@ def start_minute_metrics(
 ):
     """Start the per-minute metrics report, late rows judged by the current watermark."""
     frame = minute_metrics_stream(raw_stream, rules, lateness)
-    return start(frame, root, checkpoint, "update", trigger, CURRENT_WATERMARK_SETTINGS)
+    settings = CURRENT_WATERMARK_SETTINGS | state_partitions(raw_stream.sparkSession)
+    return start(frame, root, checkpoint, "update", trigger, settings)
 
 
 def latest_rows(spark, root: str, keys: list[str]) -> DataFrame:

@@ -79,3 +79,20 @@ def test_lateness_monitor_gets_its_batches_decoded(spark, tmp_path):
     source = stream_raw_topic(spark, str(tmp_path / "topic" / "*"))
     lateness.start(source, Watched([], monitor.root), str(tmp_path / "ckpt"), {"availableNow": True}).awaitTermination()
     assert columns == [["delay", "event_time", "known"]]
+
+
+def test_minute_state_has_at_most_one_partition_per_core(spark, tmp_path):
+    _publish(spark, tmp_path / "topic", BATCHES[:1])
+    source = stream_raw_topic(spark, str(tmp_path / "topic" / "*"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        q = windows.start_minute_metrics(
+            source, [], str(tmp_path / "out"), str(tmp_path / "ckpt"), trigger={"availableNow": True}
+        )
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
+        q.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [p for p in os.listdir(tmp_path / "ckpt" / "state" / "0") if p.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism
