@@ -60,36 +60,39 @@ def load_contracts(contract_table: DataFrame) -> dict[str, list[FieldRule]]:
     return {k: sorted(v.values(), key=lambda f: f.path) for k, v in contracts.items()}
 
 
+def _json_type(path: tuple[str, ...]) -> Column:
+    """The JSON type of the value at ``path``, NULL if it is absent; a column of ``validation_report``."""
+    return F.col(D.slot(path) + "_json")
+
+
 def _field_reasons(rule: FieldRule) -> list[Column]:
     """Reason columns (NULL when passing) for one field of one kind."""
-    dotted = rule.dotted
-    x, s = F.col(D.slot(rule.path)), F.col(D.slot(rule.path) + "_t")
-    t = J.json_type_of(x, s)
-    parent_ok = F.lit(True)
-    if len(rule.path) > 1:
-        parent_ok = J.is_object_tag(F.col(D.slot(rule.path[:-1]) + "_t"))
-    present = x.isNotNull()
+    dotted, x = rule.dotted, F.col(D.slot(rule.path))
+    t = _json_type(rule.path)
     out: list[Column] = []
     if rule.required:
-        out.append(F.when(parent_ok & ~present, F.lit(f"required:{dotted}")))
+        missing = t.isNull()
+        if len(rule.path) > 1:
+            missing = missing & (_json_type(rule.path[:-1]) == "object")
+        out.append(F.when(missing, F.lit(f"required:{dotted}")))
     types = set(rule.json_types)
     if "number" in types:
         types.add("integer")
-    type_ok = t.isin(sorted(types)) if types else F.lit(True)
-    out.append(F.when(parent_ok & present & ~type_ok, F.lit(f"type:{dotted}")))
-    checked = parent_ok & present & type_ok
+    type_ok = t.isin(sorted(types)) if types else t.isNotNull()  # not true of an absent value
+    if types:
+        out.append(F.when(~type_ok, F.lit(f"type:{dotted}")))
     if rule.enum_values is not None:
         text = F.try_variant_get(x, "$", "string")
-        out.append(F.when(checked & ~text.isin(list(rule.enum_values)), F.lit(f"enum:{dotted}")))
+        out.append(F.when(type_ok & ~text.isin(list(rule.enum_values)), F.lit(f"enum:{dotted}")))
     if rule.minimum is not None:
-        num = J.double_of(x, s)
-        out.append(F.when(checked & (num < F.lit(rule.minimum)), F.lit(f"minimum:{dotted}")))
+        number = F.when(t.isin("integer", "number"), F.try_variant_get(x, "$", "double"))
+        out.append(F.when(type_ok & (number < F.lit(rule.minimum)), F.lit(f"minimum:{dotted}")))
     if rule.min_length is not None or rule.max_length is not None:
-        n = F.when(s == "STRING", F.length(F.try_variant_get(x, "$", "string")))
+        n = F.when(t == "string", F.length(F.try_variant_get(x, "$", "string")))
         if rule.min_length is not None:
-            out.append(F.when(checked & (n < rule.min_length), F.lit(f"min_length:{dotted}")))
+            out.append(F.when(type_ok & (n < rule.min_length), F.lit(f"min_length:{dotted}")))
         if rule.max_length is not None:
-            out.append(F.when(checked & (n > rule.max_length), F.lit(f"max_length:{dotted}")))
+            out.append(F.when(type_ok & (n > rule.max_length), F.lit(f"max_length:{dotted}")))
     return out
 
 
@@ -118,7 +121,8 @@ def _kind_reasons(fields: list[FieldRule]) -> Column:
         und = _undeclared(rule, fields)
         if und is not None:
             arrays.append(und)
-    base = F.array_compact(F.array(*singles)) if singles else F.array().cast("array<string>")
+    nothing = F.array().cast("array<string>")
+    base = F.array_except(F.array(*singles), F.array(F.lit(None).cast("string"))) if singles else nothing
     return F.concat(base, *arrays) if arrays else base
 
 
@@ -132,8 +136,9 @@ def validation_report(
 ) -> DataFrame:
     """Validity and sorted reasons of parsed messages (``doc`` set), keeping ``keep`` columns.
 
-    Each contract path is read from the payload once, with its type tag; the
-    reasons of the message's kind are then plain column comparisons. The
+    Each contract path is read from the payload once, with its type tag and then
+    its JSON type, each in a projection of its own; the reasons of the message's
+    kind are then short comparisons of columns. The
     event object itself is always an object here (unparseable payloads and
     other JSON values never reach validation).
     """
@@ -142,7 +147,11 @@ def validation_report(
     keep = tuple(keep)
     members = D.with_members(parsed, paths, keep=keep + (() if "doc" in keep else ("doc",)))
     members = members.withColumn(D.slot(()), F.col("doc"))
-    kind = J.text_of(F.col(D.slot(("event-type",))), F.col(D.slot(("event-type",)) + "_t"))
+    of_kind = F.col(D.slot(("event-type",))), F.col(D.slot(("event-type",)) + "_t")
+    types = [J.json_type_of(F.col(D.slot(p)), F.col(D.slot(p) + "_t")).alias(D.slot(p) + "_json") for p in paths]
+    values = [D.slot(p) for p in ((), *paths)]
+    members = members.select(*keep, *values, *types, J.text_of(*of_kind).alias("_kind"))
+    kind = F.col("_kind")
     expr = None
     for name in sorted(contracts):
         branch = _kind_reasons(contracts[name])
@@ -150,7 +159,7 @@ def validation_report(
     unknown = F.array(F.lit(UNKNOWN_KIND))
     reasons = unknown if expr is None else expr.otherwise(unknown)
     out = members.select(
-        *keep, kind.alias("event_type"), F.array_sort(F.array_distinct(reasons)).alias("reasons"),
+        *keep, kind.alias("event_type"), F.sort_array(F.array_distinct(reasons)).alias("reasons"),
     )
     return out.select(
         *keep, "event_type",

@@ -1,6 +1,6 @@
 """Streaming cleaner: raw topic to clean topic, with rejects on the side.
 
-Each micro-batch is parsed once; parseable messages are cleaned with the
+Each micro-batch is parsed and judged once; parseable messages are cleaned with the
 configured rules (and, when contracts are given, only valid ones are
 published); unparseable and invalid messages go to the reject output with
 their reasons. Outputs are written per batch and overwritten on replay, so a
@@ -30,37 +30,40 @@ class CleanWriter:
         self.reject_root = reject_root
         self.contracts = contracts
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        prepare_session(batch.sparkSession)
-        parsed = D.parse_messages(batch).persist()
+    def __call__(self, judged: DataFrame, batch_id: int) -> None:
+        """Write a micro-batch of messages from ``judge``."""
+        prepare_session(judged.sparkSession)
+        judged.persist()
         try:
-            ok = parsed.where(F.col("doc").isNotNull())
-            bad = parsed.where(F.col("doc").isNull()).select(
-                "kafka_partition", "kafka_offset", "broker_ts",
-                F.make_valid_utf8(F.col("payload").cast("string")).alias("payload_text"),
-                F.array(F.lit(UNPARSEABLE_REASON)).alias("reasons"),
-            )
-            if self.contracts is not None:
-                keep = ("kafka_partition", "kafka_offset", "broker_ts", "payload", "doc")
-                report = V.validation_report(ok, self.contracts, keep=keep)
-                ok = report.where("is_valid")
-                invalid = report.where(~F.col("is_valid")).select(
-                    "kafka_partition", "kafka_offset", "broker_ts",
-                    F.col("payload").cast("string").alias("payload_text"), "reasons",
-                )
-                bad = bad.unionByName(invalid)
-            kind = J.as_text(J.member(F.col("doc"), "event-type"))
-            cleaned = R.with_clean_json(
-                ok.select("kafka_partition", "kafka_offset", "broker_ts", "doc"), kind, self.rules
-            )
-            ST.write_folder(ST.to_topic_rows(cleaned, "clean_payload"), batch_folder(self.clean_root, batch_id))
+            accepted = F.col("reasons").isNull()
+            clean = judged.where(accepted).select("kafka_partition", "kafka_offset", "broker_ts", "text")
+            ST.write_folder(ST.to_topic_rows(clean, "text"), batch_folder(self.clean_root, batch_id))
+            bad = judged.where(~accepted).withColumnRenamed("text", "payload_text")
             ST.write_folder(bad, batch_folder(self.reject_root, batch_id))
         finally:
-            parsed.unpersist()
+            judged.unpersist()
+
+    def judge(self, raw: DataFrame) -> DataFrame:
+        """Every message with its ``text``, cleaned or as sent, and the ``reasons`` against it, NULL if there are none."""
+        parsed = D.parse_messages(raw)
+        reasons = F.when(F.col("doc").isNull(), F.array(F.lit(UNPARSEABLE_REASON)))
+        if self.contracts is not None:
+            keep = ("kafka_partition", "kafka_offset", "broker_ts", "payload", "doc")
+            parsed = V.validation_report(parsed, self.contracts, keep).withColumnRenamed("reasons", "_broken")
+            reasons = F.coalesce(reasons, F.when(F.size("_broken") > 0, F.col("_broken")))
+        kind = J.as_text(J.member(F.col("doc"), "event-type"))
+        rows = parsed.select("kafka_partition", "kafka_offset", "broker_ts", "payload", "doc", reasons.alias("reasons"))
+        cleaned = R.with_clean_json(rows, kind, self.rules)
+        as_sent = F.make_valid_utf8(F.col("payload").cast("string"))
+        text = F.when(F.col("reasons").isNull(), F.col("clean_payload")).otherwise(as_sent)
+        return cleaned.select("kafka_partition", "kafka_offset", "broker_ts", text.alias("text"), "reasons")
 
 
 def start(source: DataFrame, writer: CleanWriter, checkpoint: str, trigger: dict | None = None):
-    q = source.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    prepare_session(source.sparkSession)
+    # Judging is part of the stream, so that its plan is built once and not for every batch. A batch
+    # then holds finished reasons: choosing rows by them does not repeat the checks.
+    q = writer.judge(source).writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     return q.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
