@@ -62,22 +62,6 @@ def _doc_expr() -> Column:
     return F.transform(F.array(pair), whole)[0]  # a lambda, so that the text is parsed once
 
 
-def _read_members(raw: DataFrame, members: dict[str, str], keep) -> tuple[DataFrame, Column]:
-    """``keep`` and ``_read``, whose first element has the payload's ``members``, given with their types.
-
-    Also returns whether the payload is one JSON object and nothing else, which the
-    text's own hash in the second element shows, as in ``_doc_expr``. The other
-    members are skipped, which takes far less time than a variant of the payload.
-    """
-    fields = ", ".join(f"`{key}`: {kind}" for key, kind in members.items())
-    text, mark = F.col("_text"), F.xxhash64("_text")
-    pair = F.concat(F.lit("["), text, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]"))
-    read = F.from_json(pair, f"array<struct<{fields}, _mark: bigint>>", STRICT_JSON)
-    texts = raw.select(*keep, payload_text(F.col("payload")).alias("_text"))
-    marked = texts.select(*keep, mark.alias("_hash"), F.when(looks_like_object(text), read).alias("_read"))
-    return marked, F.col("_read")[1]["_mark"] == F.col("_hash")
-
-
 def parse_messages(raw: DataFrame) -> DataFrame:
     """Add ``doc``, the payload as a variant, NULL unless it is one JSON object."""
     return raw.withColumn("doc", _doc_expr())
@@ -128,73 +112,121 @@ def _long(*path: str) -> Column:
 
 PM_A = "user-a-postmatch-info"
 PM_B = "user-b-postmatch-info"
-PM_KEYS = ("coin-balance-after-match", "level-after-match", "device", "platform")
+PM_KEYS = {"coin-balance-after-match": "bigint", "level-after-match": "bigint", "device": "string", "platform": "string"}
+
 
-_POSTMATCH = "struct<" + ", ".join(f"`{key}`: variant" for key in PM_KEYS) + ">"
+def _struct_type(members: dict[str, str]) -> str:
+    return "struct<" + ", ".join(f"`{key}`: {kind}" for key, kind in members.items()) + ">"
+
+
+# The members that the event columns come from, with the types that they have in most messages.
 EVENT_MEMBERS = {
-    **{key: "variant" for key, _ in TEXT_FIELDS},
-    **dict.fromkeys(("game-tier", "duration", "purchase_value", "product-id", "time"), "variant"),
-    PM_A: "variant",
-    PM_B: "variant",
+    **{key: "string" for key, _ in TEXT_FIELDS},
+    "game-tier": "bigint", "duration": "bigint", "purchase_value": "double", "product-id": "string", "time": "bigint",
+    PM_A: _struct_type(PM_KEYS), PM_B: _struct_type(PM_KEYS),
 }
 
 
-def _postmatch(key: str) -> Column:
-    return F.when(
-        F.col(slot((key,))).isNotNull(),
-        F.struct(
-            _long(key, "coin-balance-after-match").alias("coin_balance_after_match"),
-            _long(key, "level-after-match").alias("level_after_match"),
-            _text(key, "device").alias("device"),
-            _text(key, "platform").alias("platform"),
-        ),
+def _read_members(types: dict[str, str], text: Column, mark: Column) -> Column:
+    """An array of the payload's members, given with their types, and of ``_mark``.
+
+    The text's own hash as the second ``_mark`` shows that the payload is one JSON
+    object and nothing else, as in ``_doc_expr``. The other members are skipped, which
+    takes far less time than a variant of the payload.
+    """
+    pair = F.concat(F.lit("["), text, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]"))
+    return F.from_json(pair, f"array<{_struct_type(types | {'_mark': 'bigint'})}>", STRICT_JSON)
+
+
+def _event(member, text, long, double, postmatch) -> Column:
+    """The twelve event columns and two post-match structs as one struct."""
+    return F.struct(
+        *[text(member(key)).alias(name) for key, name in TEXT_FIELDS],
+        long(member("game-tier")).alias("game_tier"),
+        long(member("duration")).alias("duration"),
+        double(member("purchase_value")).alias("purchase_value"),
+        text(member("product-id")).alias("product_id"),
+        epoch_to_timestamp(long(member("time"))).alias("event_time"),
+        postmatch(member(PM_A)).alias("user_a_postmatch_info"),
+        postmatch(member(PM_B)).alias("user_b_postmatch_info"),
     )
 
 
-def event_fields() -> list[Column]:
-    """The twelve event columns and two post-match structs, from extracted members."""
-    cols = [_text(key).alias(name) for key, name in TEXT_FIELDS]
-    cols += [
-        _long("game-tier").alias("game_tier"),
-        _long("duration").alias("duration"),
-        J.double_of(*_m(("purchase_value",))).alias("purchase_value"),
-        _text("product-id").alias("product_id"),
-        epoch_to_timestamp(_long("time")).alias("event_time"),
-        _postmatch(PM_A).alias("user_a_postmatch_info"),
-        _postmatch(PM_B).alias("user_b_postmatch_info"),
-    ]
-    return cols
-
-
-def _typed(members: DataFrame, keep) -> DataFrame:
-    """Typed event columns from one column for each of ``EVENT_MEMBERS``."""
-    for key in (PM_A, PM_B):  # NULL unless it is an object
-        members = members.withColumn(key, F.try_variant_get(F.col(f"`{key}`"), "$", _POSTMATCH))
-    values = {(key,): F.col(f"`{key}`") for key in EVENT_MEMBERS}
-    nested = {(key, inner): F.col(f"`{key}`")[inner] for key in (PM_A, PM_B) for inner in PM_KEYS}
-    tagged = [path for path in (*values, *nested) if path not in ((PM_A,), (PM_B,))]
-    slots = members.select(*keep, *[value.alias(slot(path)) for path, value in (values | nested).items()])
-    tags = slots.select("*", *[J.type_tag(F.col(slot(path))).alias(slot(path) + "_t") for path in tagged])
-    return tags.select(*keep, *event_fields())
+def _same_as_text(x: Column) -> Column:
+    """Whether a member read as text is sure to be a JSON string or integer, or NULL.
+
+    Other values are read as their JSON text, which a string could hold as well.
+    """
+    word = (x >= ":") & ~x.startswith("[") & ~x.startswith("{") & ~x.isin("true", "false")
+    return x.isNull() | word | x.rlike("^(0|[1-9][0-9]{0,17})$")
+
+
+def _typed_event(read: Column) -> Column:
+    """The event from members of the types in ``EVENT_MEMBERS``."""
+    as_is = lambda x: x
+    # Adding 0.0 turns -0.0 into 0.0.
+    return _event(lambda key: read[key], as_is, as_is, lambda x: x + F.lit(0.0), lambda x: x.cast(POSTMATCH_TYPE))
+
+
+def _let(value: Column, result) -> Column:
+    """``result(value)``, with the value computed once."""
+    return F.transform(F.array(value), result)[0]
+
+
+def _variant_event(text: Column, mark: Column) -> Column:
+    """The event from members of any type; NULL unless the text is one JSON object."""
+    tagged = lambda view: lambda x: _let(x, lambda v: _let(J.type_tag(v), lambda tag: view(v, tag)))
+    text_of, long_of, double_of = tagged(J.text_of), tagged(J.long_of), tagged(J.double_of)
+    views = [long_of, long_of, text_of, text_of]
+    names = [key.replace("-", "_") for key in PM_KEYS]
+
+    def postmatch(x: Column) -> Column:  # NULL unless it is an object
+        inner = F.try_variant_get(x, "$", _struct_type(dict.fromkeys(PM_KEYS, "variant")))
+        values = lambda v: F.struct(*[view(v[key]).alias(name) for view, key, name in zip(views, PM_KEYS, names)])
+        return _let(inner, lambda v: F.when(v.isNotNull(), values(v)))
+
+    read = _read_members(dict.fromkeys(EVENT_MEMBERS, "variant"), text, mark)
+    event = lambda r: _event(lambda key: r[0][key], text_of, long_of, double_of, postmatch)
+    return _let(read, lambda r: F.when(r[1]["_mark"] == mark, event(r)))
+
+
+def _with_read(raw: DataFrame, keep) -> tuple[DataFrame, Column]:
+    """``keep`` with the members as read, and the event made from them, NULL unless the payload is one JSON object.
+
+    Reading plain types takes a fraction of the time of variants. With
+    ``spark.sql.json.enablePartialResults`` off, a member of another type leaves nothing
+    read, and only such messages are read again, as variants.
+    """
+    text, mark = F.col("_text"), F.col("_hash")
+    texts = raw.select(*keep, payload_text(F.col("payload")).alias("_text"))
+    marked = texts.select(*keep, F.when(looks_like_object(text), text).alias("_text"), F.xxhash64(text).alias("_hash"))
+    read = marked.select(*keep, "_text", "_hash", _read_members(EVENT_MEMBERS, text, mark).alias("_read"))
+    first = F.col("_read")[0]
+    texts_in = [first[key] for key, kind in EVENT_MEMBERS.items() if kind == "string"]
+    texts_in += [first[key][inner] for key in (PM_A, PM_B) for inner, kind in PM_KEYS.items() if kind == "string"]
+    sure = F.coalesce(F.col("_read")[1]["_mark"] == mark, F.lit(False))
+    for x in texts_in:
+        sure = sure & _same_as_text(x)
+    return read, F.when(sure, _typed_event(first)).when(text.isNotNull(), _variant_event(text, mark))
 
 
 def read_events(raw: DataFrame, keep=("kafka_partition", "kafka_offset", "broker_ts", "payload")) -> DataFrame:
-    """Add ``event``, the members that the event columns come from, NULL unless the payload is one JSON object."""
-    read, whole = _read_members(raw, EVENT_MEMBERS, keep)
-    return read.select(*keep, F.when(whole, F.col("_read")[0]).alias("event"))
+    """Add ``event``, a struct of the typed event columns, NULL unless the payload is one JSON object."""
+    read, event = _with_read(raw, keep)
+    return read.select(*keep, event.alias("event"))
 
 
 def decode_read(read: DataFrame, keep=("kafka_partition", "kafka_offset", "broker_ts")) -> DataFrame:
     """Typed event columns of messages from ``read_events`` (``event`` not NULL)."""
-    return _typed(read.select(*keep, "event.*"), keep)
+    return read.select(*keep, "event.*")
 
 
 def decode_wide(raw: DataFrame) -> DataFrame:
     """One typed row per message holding one JSON object; other messages drop out."""
     keep = ("kafka_partition", "kafka_offset", "broker_ts")
-    read, whole = _read_members(raw, EVENT_MEMBERS, keep)
+    event = F.col("event")
     # Not a filter, which would be pushed below the projection that parses.
-    return _typed(read.select(*keep, F.inline(F.when(whole, F.slice("_read", 1, 1)))), keep)
+    return read_events(raw, keep).select(*keep, F.inline(F.when(event.isNotNull(), F.array(event))))
 
 
 INIT_PATHS = [("event-type",), ("time",), ("user-id",), ("country",), ("platform",)]

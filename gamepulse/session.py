@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Event times are epoch seconds; days and minutes are UTC days and minutes.
 # JSON objects with a repeated key keep the key's last value, as a JSON
-# reader that builds dictionaries does.
+# reader that builds dictionaries does. A JSON object with a member of another
+# type than asked for is not read in part.
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.json.enablePartialResults": "false",
 }
 
 
