@@ -39,6 +39,7 @@ SURE = 0.98
 GROWTH = 500
 RIDGE = 1.0
 BUCKETS = 64
+BLOCK = 1024
 GROUPS = [(65, 90), (97, 122), (48, 57), (33, 47), (58, 64), (124, 124), (10, 10), (128, 255)]
 #: The scores of a document with nothing against it.
 ACCEPTED = {"quality": 1.0, "toxic": 0.0}
@@ -70,15 +71,22 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton's method; the last weight is the constant."""
-    x = np.column_stack([x, np.ones(len(x))])
-    weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], RIDGE)
+def _fit(view: np.ndarray, guess: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression by Newton's method, on rows whose ``guess`` is not NaN; the last weight is the constant.
+
+    The sums go over ``BLOCK`` rows at a time, so that the view is never copied as a whole.
+    """
+    taught = np.flatnonzero(~np.isnan(guess))
+    weights, penalty = np.zeros(view.shape[1] + 1), np.full(view.shape[1] + 1, RIDGE)
     penalty[-1] = 1e-6
     for _ in range(8):
-        p = _sigmoid(x @ weights)
-        slope = x.T @ (p - y) + penalty * weights
-        curve = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(penalty)
+        slope, curve = penalty * weights, np.diag(penalty)
+        for start in range(0, len(taught), BLOCK):
+            rows = taught[start : start + BLOCK]
+            x = np.column_stack([view[rows], np.ones(len(rows))])
+            p = _sigmoid(x @ weights)
+            slope += x.T @ (p - guess[rows])
+            curve += (x * (p * (1 - p) + 1e-9)[:, None]).T @ x
         weights -= np.linalg.solve(curve, slope)
     return weights
 
@@ -89,17 +97,19 @@ def _logit(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def _telling_words(words: list[np.ndarray], y: np.ndarray) -> np.ndarray:
     """The words whose presence differs most between the two sides, relative to chance."""
-    every, at = np.unique(np.concatenate(words), return_inverse=True)
-    sides = np.repeat(y, [len(w) for w in words])
-    yes = np.bincount(at, sides, minlength=len(every))
-    seen = np.bincount(at, minlength=len(every))
+    every = np.unique(np.concatenate(words))
+    yes, seen = np.zeros(len(every)), np.zeros(len(every), int)
+    for own, side in zip(words, y):
+        at = np.searchsorted(every, own)  # each word once
+        yes[at] += side
+        seen[at] += 1
     share = y.mean()
     score = np.abs(yes - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
     return np.sort(every[np.argsort(-score, kind="stable")[:WORDS]])
 
 
 def _presence(words: list[np.ndarray], telling: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(words), len(telling)))
+    out = np.zeros((len(words), len(telling)), bool)
     for row, own in zip(out, words):
         at = np.searchsorted(telling, own)
         at[at == len(telling)] = 0
@@ -138,10 +148,7 @@ def co_train(words: list[np.ndarray], makeup: np.ndarray, metadata: np.ndarray,
         guess[held] = np.nan
     pool = np.isnan(labels)
     for turn in range(ROUNDS + 1):
-        models = []
-        for view, guess in zip(views, guesses):
-            taught = np.flatnonzero(~np.isnan(guess))
-            models.append(_fit(view[taught], guess[taught]))
+        models = [_fit(view, guess) for view, guess in zip(views, guesses)]
         if turn == ROUNDS:
             break
         for own, other in ((0, 1), (1, 0)):

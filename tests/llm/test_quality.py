@@ -1,6 +1,9 @@
 """Held-out accuracy of the quality classifier; texts and insults are made up for the test."""
 
 import random
+import tracemalloc
+
+import numpy as np
 
 from gamepulse.llm import quality
 from gamepulse.llm.quality import drop_rejected, score_documents, train
@@ -50,3 +53,14 @@ def test_odd_rows_and_missing_labels(spark):
     assert score_documents(documents, train(documents, labels)).count() == 4
     assert drop_rejected(documents, labels.limit(0)).count() == 4
     assert drop_rejected(documents.limit(0), labels).count() == 0
+
+
+def test_fitting_does_not_copy_the_sample():
+    draw = np.random.default_rng(1)
+    view, side = draw.random((20_000, 50)), draw.integers(0, 2, 20_000).astype(float)
+    tracemalloc.start()
+    try:
+        quality._fit(view, side)
+        assert tracemalloc.get_traced_memory()[1] < view.nbytes / 2
+    finally:
+        tracemalloc.stop()
