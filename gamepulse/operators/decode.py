@@ -1,16 +1,19 @@
 """Decoding raw messages into the canonical event frame.
 
-A payload is parsed once. Where all of it matters it becomes a variant; the event
-columns need some of its members only and are read without the rest. Messages whose
-payload is not one JSON object are split off to a reject output rather than decoded
-into empty rows.
+A payload is parsed once. The event columns are read from it in Python, and it becomes a
+variant where jobs need a few members of any type. Messages whose payload is not one JSON
+object are split off to a reject output rather than decoded into empty rows.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamepulse.functions import json_objects as O
 from gamepulse.functions import json_values as J
 from gamepulse.functions.events import epoch_to_timestamp, looks_like_object, payload_text
 
@@ -44,10 +47,6 @@ WIDE_COLUMNS = (
 )
 
 
-# JSON as the variant parser takes it.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
 def _doc_expr() -> Column:
     """The payload as a variant, NULL unless it is one JSON object and nothing else.
 
@@ -62,22 +61,6 @@ def _doc_expr() -> Column:
     return F.transform(F.array(pair), whole)[0]  # a lambda, so that the text is parsed once
 
 
-def _read_members(raw: DataFrame, members: dict[str, str], keep) -> tuple[DataFrame, Column]:
-    """``keep`` and ``_read``, whose first element has the payload's ``members``, given with their types.
-
-    Also returns whether the payload is one JSON object and nothing else, which the
-    text's own hash in the second element shows, as in ``_doc_expr``. The other
-    members are skipped, which takes far less time than a variant of the payload.
-    """
-    fields = ", ".join(f"`{key}`: {kind}" for key, kind in members.items())
-    text, mark = F.col("_text"), F.xxhash64("_text")
-    pair = F.concat(F.lit("["), text, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]"))
-    read = F.from_json(pair, f"array<struct<{fields}, _mark: bigint>>", STRICT_JSON)
-    texts = raw.select(*keep, payload_text(F.col("payload")).alias("_text"))
-    marked = texts.select(*keep, mark.alias("_hash"), F.when(looks_like_object(text), read).alias("_read"))
-    return marked, F.col("_read")[1]["_mark"] == F.col("_hash")
-
-
 def parse_messages(raw: DataFrame) -> DataFrame:
     """Add ``doc``, the payload as a variant, NULL unless it is one JSON object."""
     return raw.withColumn("doc", _doc_expr())
@@ -126,75 +109,64 @@ def _long(*path: str) -> Column:
     return J.long_of(*_m(path))
 
 
-PM_A = "user-a-postmatch-info"
-PM_B = "user-b-postmatch-info"
-PM_KEYS = ("coin-balance-after-match", "level-after-match", "device", "platform")
-
-_POSTMATCH = "struct<" + ", ".join(f"`{key}`: variant" for key in PM_KEYS) + ">"
-EVENT_MEMBERS = {
-    **{key: "variant" for key, _ in TEXT_FIELDS},
-    **dict.fromkeys(("game-tier", "duration", "purchase_value", "product-id", "time"), "variant"),
-    PM_A: "variant",
-    PM_B: "variant",
-}
-
-
-def _postmatch(key: str) -> Column:
-    return F.when(
-        F.col(slot((key,))).isNotNull(),
-        F.struct(
-            _long(key, "coin-balance-after-match").alias("coin_balance_after_match"),
-            _long(key, "level-after-match").alias("level_after_match"),
-            _text(key, "device").alias("device"),
-            _text(key, "platform").alias("platform"),
-        ),
-    )
+POSTMATCH_FIELDS = (
+    ("user-a-postmatch-info", "user_a_postmatch_info"),
+    ("user-b-postmatch-info", "user_b_postmatch_info"),
+)
+EVENT_TYPE = (
+    "event_type string, user_id string, country string, platform string, user_a string, user_b string, winner string, "
+    "game_tier bigint, duration bigint, purchase_value double, product_id string, time bigint, "
+    f"user_a_postmatch_info {POSTMATCH_TYPE}, user_b_postmatch_info {POSTMATCH_TYPE}"
+)
 
 
-def event_fields() -> list[Column]:
-    """The twelve event columns and two post-match structs, from extracted members."""
-    cols = [_text(key).alias(name) for key, name in TEXT_FIELDS]
-    cols += [
-        _long("game-tier").alias("game_tier"),
-        _long("duration").alias("duration"),
-        J.double_of(*_m(("purchase_value",))).alias("purchase_value"),
-        _text("product-id").alias("product_id"),
-        epoch_to_timestamp(_long("time")).alias("event_time"),
-        _postmatch(PM_A).alias("user_a_postmatch_info"),
-        _postmatch(PM_B).alias("user_b_postmatch_info"),
-    ]
-    return cols
-
-
-def _typed(members: DataFrame, keep) -> DataFrame:
-    """Typed event columns from one column for each of ``EVENT_MEMBERS``."""
-    for key in (PM_A, PM_B):  # NULL unless it is an object
-        members = members.withColumn(key, F.try_variant_get(F.col(f"`{key}`"), "$", _POSTMATCH))
-    values = {(key,): F.col(f"`{key}`") for key in EVENT_MEMBERS}
-    nested = {(key, inner): F.col(f"`{key}`")[inner] for key in (PM_A, PM_B) for inner in PM_KEYS}
-    tagged = [path for path in (*values, *nested) if path not in ((PM_A,), (PM_B,))]
-    slots = members.select(*keep, *[value.alias(slot(path)) for path, value in (values | nested).items()])
-    tags = slots.select("*", *[J.type_tag(F.col(slot(path))).alias(slot(path) + "_t") for path in tagged])
-    return tags.select(*keep, *event_fields())
+def _postmatch(docs: list[dict], key: str) -> pa.Array:
+    """The post-match structs, NULL where the member is not an object."""
+    infos = [doc.get(key) for doc in docs]
+    found = [info for info in infos if type(info) is dict]
+    fields = {
+        "coin_balance_after_match": O.longs(found, "coin-balance-after-match"),
+        "level_after_match": O.longs(found, "level-after-match"),
+        "device": O.texts(found, "device"),
+        "platform": O.texts(found, "platform"),
+    }
+    place = count()
+    places = pa.array([next(place) if type(info) is dict else None for info in infos], pa.int64())
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields)).take(places)
+
+
+def _event_members(payloads: list[bytes | None]) -> dict[str, pa.Array]:
+    """The columns of ``EVENT_TYPE``, and whether each payload is one JSON object."""
+    parsed = [O.parse_object(payload) for payload in payloads]
+    docs = [doc or {} for doc in parsed]
+    return {
+        **{name: O.texts(docs, key) for key, name in TEXT_FIELDS},
+        "game_tier": O.longs(docs, "game-tier"),
+        "duration": O.longs(docs, "duration"),
+        "purchase_value": pa.array([O.double_of(doc.get("purchase_value")) for doc in docs], pa.float64()),
+        "product_id": O.texts(docs, "product-id"),
+        "time": O.longs(docs, "time"),
+        **{name: _postmatch(docs, key) for key, name in POSTMATCH_FIELDS},
+        "is_object": pa.array([doc is not None for doc in parsed], pa.bool_()),
+    }
 
 
 def read_events(raw: DataFrame, keep=("kafka_partition", "kafka_offset", "broker_ts", "payload")) -> DataFrame:
-    """Add ``event``, the members that the event columns come from, NULL unless the payload is one JSON object."""
-    read, whole = _read_members(raw, EVENT_MEMBERS, keep)
-    return read.select(*keep, F.when(whole, F.col("_read")[0]).alias("event"))
+    """``keep`` and the event members of every message; ``is_object`` tells whether its payload is one JSON object."""
+    return O.with_payload_columns(raw, keep, f"{EVENT_TYPE}, is_object boolean", _event_members)
 
 
 def decode_read(read: DataFrame, keep=("kafka_partition", "kafka_offset", "broker_ts")) -> DataFrame:
-    """Typed event columns of messages from ``read_events`` (``event`` not NULL)."""
-    return _typed(read.select(*keep, "event.*"), keep)
+    """Typed event columns of those messages from ``read_events`` that hold one JSON object."""
+    event_time = epoch_to_timestamp(F.col("time")).alias("event_time")
+    columns = [event_time if name == "event_time" else F.col(name) for name in WIDE_COLUMNS[3:]]
+    return read.where("is_object").select(*keep, *columns)
 
 
 def decode_wide(raw: DataFrame) -> DataFrame:
     """One typed row per message holding one JSON object; other messages drop out."""
     keep = ("kafka_partition", "kafka_offset", "broker_ts")
-    read, whole = _read_members(raw, EVENT_MEMBERS, keep)
-    # Not a filter, which would be pushed below the projection that parses.
-    return _typed(read.select(*keep, F.inline(F.when(whole, F.slice("_read", 1, 1)))), keep)
+    return decode_read(read_events(raw, keep), keep)
 
 
 INIT_PATHS = [("event-type",), ("time",), ("user-id",), ("country",), ("platform",)]
@@ -213,14 +185,19 @@ def decode_init(raw: DataFrame) -> DataFrame:
     )
 
 
+def _is_object(payloads: list[bytes | None]) -> dict[str, pa.Array]:
+    return {"is_object": pa.array([O.parse_object(payload) is not None for payload in payloads], pa.bool_())}
+
+
 def unparseable(raw: DataFrame) -> DataFrame:
     """Messages whose payload is not one JSON object, with their text for inspection."""
-    return rejected(parse_messages(raw))
+    columns = ("kafka_partition", "kafka_offset", "broker_ts", "payload")
+    return rejected(O.with_payload_columns(raw, columns, "is_object boolean", _is_object))
 
 
-def rejected(parsed: DataFrame, value: str = "doc") -> DataFrame:
-    """The unparseable ones of parsed messages, whose ``value`` is NULL."""
-    return parsed.where(F.col(value).isNull()).select(
+def rejected(read: DataFrame) -> DataFrame:
+    """The messages without one JSON object, of those whose ``is_object`` is known."""
+    return read.where("NOT is_object").select(
         "kafka_partition",
         "kafka_offset",
         "broker_ts",

@@ -10,7 +10,6 @@ partitioned part of the table, at any time while the loader runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gamepulse.operators import decode as D
 from gamepulse.operators.rules import apply_rules
@@ -33,8 +32,8 @@ class TableLoader:
         prepare_session(spark)
         parsed = D.read_events(batch).persist()
         try:
-            ST.write_folder(D.rejected(parsed, "event"), batch_folder(self.reject_folder, batch_id))
-            events = apply_rules(D.decode_read(parsed.where(F.col("event").isNotNull())), self.rules)
+            ST.write_folder(D.rejected(parsed), batch_folder(self.reject_folder, batch_id))
+            events = apply_rules(D.decode_read(parsed), self.rules)
             live_table.append_load(spark, events, self.table, batch_id)
         finally:
             parsed.unpersist()

@@ -129,3 +129,18 @@ def test_event_columns_need_no_variant_of_the_whole_payload(spark):
     rows = events.orderBy("kafka_offset").collect()
     assert [r.user_a_postmatch_info for r in rows] == [None, None]
     assert [r.user_b_postmatch_info and r.user_b_postmatch_info.device for r in rows] == [None, "y"]
+
+
+def test_event_columns_need_no_variants(spark):
+    # Made-up payloads with values at the edges of the column types.
+    payloads = [
+        '{"user-id":12345678901234567890,"country":true,"winner":"\\ud800x","time":9223372036854775808,"purchase_value":-0.0}',
+        '{"user-id":"a","time":1,"time":2.0,"purchase_value":1e400,"duration":9223372036854775807}',
+        '{"purchase_value":NaN}',
+    ]
+    events = D.decode_wide(raw_frame(spark, payloads))
+    assert "variant" not in events._jdf.queryExecution().executedPlan().toString().lower()
+    rows = events.orderBy("kafka_offset").collect()
+    assert [(r.user_id, r.country, r.winner) for r in rows] == [("12345678901234567890", None, "?x"), ("a", None, None)]
+    assert [(r.event_time, r.duration) for r in rows] == [(None, None), (None, 2**63 - 1)]
+    assert [str(r.purchase_value) for r in rows] == ["0.0", "inf"]
