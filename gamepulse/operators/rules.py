@@ -14,12 +14,17 @@ express it.
 
 from __future__ import annotations
 
+import json
+from bisect import bisect
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamepulse.functions import json_objects as O
 from gamepulse.functions import json_values as J
 
 
@@ -213,20 +218,52 @@ def _normalise_user_id(x: Column) -> Column:
 USER_ID_KEY = "user-id"
 
 
-def with_clean_json(parsed: DataFrame, kind: Column, rules: Sequence[Rule], name: str = "clean_payload") -> DataFrame:
+def _split(fields: list[str]):
+    """A function from payloads to their event kind, the JSON text of each of the sorted fields, and the other members.
+
+    The others come as JSON text too, in one column for those before each field and one for the rest.
+    """
+
+    def field_text(doc: dict, field: str) -> str | None:
+        value = doc.get(field)
+        if type(value) is Decimal:
+            return str(value)  # 5.0 is not 5 once it becomes text
+        return O.write_json(value) if field in doc else None
+
+    def others(doc: dict) -> list[str | None]:
+        groups = [{} for _ in range(len(fields) + 1)]
+        for key, value in doc.items():
+            if key not in fields:
+                groups[bisect(fields, key)][key] = value
+        return [O.write_json(group)[1:-1] if group else None for group in groups]
+
+    def split(payloads: list[bytes | None]) -> dict[str, pa.Array]:
+        parsed = [O.parse_object(payload, O.EXACT_READER) for payload in payloads]
+        docs = [doc or {} for doc in parsed]
+        return {
+            "is_object": pa.array([doc is not None for doc in parsed], pa.bool_()),
+            "_clean_kind": O.texts(docs, "event-type"),
+            **{f"_clean_{i}": O.strings([field_text(doc, f) for doc in docs]) for i, f in enumerate(fields)},
+            **{f"_others_{i}": O.strings(list(texts)) for i, texts in enumerate(zip(*map(others, docs)))},
+        }
+
+    return split
+
+
+def with_clean_json(messages: DataFrame, rules: Sequence[Rule], name: str = "clean_payload") -> DataFrame:
     """Add the cleaned event object as JSON text, every other key kept as sent.
 
-    The fields the rules touch are read once and rewritten step by step in
-    their own projections (one per rule, so each step reads the previous
-    value as a column); the object is then rebuilt with those values
-    substituted for their keys. Keys absent from a message stay absent.
+    Also adds ``is_object``, whether the payload is one JSON object; the text means
+    nothing where it is not. Only the fields that the rules touch become variants, which
+    are rewritten step by step in their own projections (one per rule, so each step reads
+    the previous value as a column). Keys absent from a message stay absent.
     """
-    doc = F.col("doc")
-    fields = list(dict.fromkeys([USER_ID_KEY] + [r.field for r in rules]))
+    fields = sorted({USER_ID_KEY, *[r.field for r in rules]})
     slots = {f: f"_clean_{i}" for i, f in enumerate(fields)}
-    out = parsed.select(
-        "*", kind.alias("_clean_kind"), *[J.member(doc, f).alias(slots[f]) for f in fields]
-    )
+    others = [f"_others_{i}" for i in range(len(fields) + 1)]
+    schema = ", ".join(["is_object boolean", *[f"{c} string" for c in ("_clean_kind", *slots.values(), *others)]])
+    out = O.with_payload_columns(messages, messages.columns, schema, _split(fields))
+    out = out.withColumns({slot: F.try_parse_json(F.col(slot)) for slot in slots.values()})
     out = out.withColumn(slots[USER_ID_KEY], _normalise_user_id(F.col(slots[USER_ID_KEY])))
     for rule in rules:
         x = F.col(slots[rule.field])
@@ -234,15 +271,10 @@ def with_clean_json(parsed: DataFrame, kind: Column, rules: Sequence[Rule], name
         out = out.withColumn(slots[rule.field], F.when(applies, rule.json_value(x)).otherwise(x))
         if rule.field == "event-type":
             out = out.withColumn("_clean_kind", J.as_text(F.col(slots[rule.field])))
-
-    def substitute(key: Column, value: Column) -> Column:
-        expr = None
-        for f in fields:
-            expr = F.when(key == f, F.col(slots[f])) if expr is None else expr.when(key == f, F.col(slots[f]))
-        return expr.otherwise(value)
-
-    cleaned = F.to_json(F.transform_values(J.as_object_map(doc), substitute))
-    return out.withColumn(name, cleaned).drop("_clean_kind", *slots.values())
+    members = [F.concat(F.lit(json.dumps(f, ensure_ascii=False) + ":"), F.to_json(F.col(slot))) for f, slot in slots.items()]
+    in_order = [F.col(others[0]), *[part for pair in zip(members, map(F.col, others[1:])) for part in pair]]
+    cleaned = F.concat(F.lit("{"), F.concat_ws(",", *in_order), F.lit("}"))
+    return out.withColumn(name, cleaned).drop("_clean_kind", *slots.values(), *others)
 
 
 BUILT_IN_TYPES = ("uppercase", "map_id")

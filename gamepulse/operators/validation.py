@@ -2,7 +2,7 @@
 
 The contracts are a small configuration table: one row per field of each event
 kind (dotted paths for nested keys, the empty path for the event object). It
-is read once on the driver and turned into one projection, so validating a
+is read once on the driver and goes to the tasks with the checks, so validating a
 message is a narrow, shuffle-free step over its parsed payload.
 
 Reasons are ``check:path`` strings: ``required``, ``type``, ``enum``,
@@ -15,13 +15,16 @@ without a contract gives ``unknown_kind``.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
+from types import NoneType
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.functions import json_values as J
-from gamepulse.operators import decode as D
+from gamepulse.functions import json_objects as O
 
 UNKNOWN_KIND = "unknown_kind"
 
@@ -60,122 +63,92 @@ def load_contracts(contract_table: DataFrame) -> dict[str, list[FieldRule]]:
     return {k: sorted(v.values(), key=lambda f: f.path) for k, v in contracts.items()}
 
 
-def _json_type(path: tuple[str, ...]) -> Column:
-    """The JSON type of the value at ``path``, NULL if it is absent; a column of ``validation_report``."""
-    return F.col(D.slot(path) + "_json")
-
-
-def _field_reasons(rule: FieldRule) -> list[Column]:
-    """Reason columns (NULL when passing) for one field of one kind."""
-    dotted, x = rule.dotted, F.col(D.slot(rule.path))
-    t = _json_type(rule.path)
-    out: list[Column] = []
-    if rule.required:
-        missing = t.isNull()
-        if len(rule.path) > 1:
-            missing = missing & (_json_type(rule.path[:-1]) == "object")
-        out.append(F.when(missing, F.lit(f"required:{dotted}")))
-    types = set(rule.json_types)
-    if "number" in types:
-        types.add("integer")
-    type_ok = t.isin(sorted(types)) if types else t.isNotNull()  # not true of an absent value
-    if types:
-        out.append(F.when(~type_ok, F.lit(f"type:{dotted}")))
-    if rule.enum_values is not None:
-        text = F.try_variant_get(x, "$", "string")
-        out.append(F.when(type_ok & ~text.isin(list(rule.enum_values)), F.lit(f"enum:{dotted}")))
-    if rule.minimum is not None:
-        number = F.when(t.isin("integer", "number"), F.try_variant_get(x, "$", "double"))
-        out.append(F.when(type_ok & (number < F.lit(rule.minimum)), F.lit(f"minimum:{dotted}")))
-    if rule.min_length is not None or rule.max_length is not None:
-        n = F.when(t == "string", F.length(F.try_variant_get(x, "$", "string")))
-        if rule.min_length is not None:
-            out.append(F.when(type_ok & (n < rule.min_length), F.lit(f"min_length:{dotted}")))
-        if rule.max_length is not None:
-            out.append(F.when(type_ok & (n > rule.max_length), F.lit(f"max_length:{dotted}")))
-    return out
-
-
-def _undeclared(rule: FieldRule, fields: list[FieldRule]) -> Column | None:
-    """Paths of keys not listed under a closed object (empty when it is not an object)."""
-    if not rule.closed:
-        return None
-    listed = sorted(
-        f.path[-1] for f in fields
-        if len(f.path) == len(rule.path) + 1 and f.path[: len(rule.path)] == rule.path
-    )
-    keys = F.map_keys(J.as_object_map(F.col(D.slot(rule.path))))
-    extra = F.array_except(keys, F.array(*[F.lit(k) for k in listed]).cast("array<string>"))
-    prefix = f"undeclared:{rule.dotted}." if rule.path else "undeclared:"
-    return F.coalesce(
-        F.transform(extra, lambda k: F.concat(F.lit(prefix), k)), F.array().cast("array<string>")
-    )
-
-
-def _kind_reasons(fields: list[FieldRule]) -> Column:
-    singles: list[Column] = []
-    arrays: list[Column] = []
-    for rule in fields:
-        if rule.path:
-            singles += _field_reasons(rule)
-        und = _undeclared(rule, fields)
-        if und is not None:
-            arrays.append(und)
-    nothing = F.array().cast("array<string>")
-    base = F.array_except(F.array(*singles), F.array(F.lit(None).cast("string"))) if singles else nothing
-    return F.concat(base, *arrays) if arrays else base
+ABSENT = object()
+_TYPE_NAMES = {str: "string", int: "integer", float: "number", bool: "boolean", NoneType: "null", dict: "object", list: "array"}
+
+
+def _value_at(doc, path: tuple[str, ...]):
+    for key in path:
+        doc = doc.get(key, ABSENT) if type(doc) is dict else ABSENT
+    return doc
+
+
+def _field_reasons(rule: FieldRule, listed: frozenset[str], doc: dict) -> Iterator[str]:
+    """What is wrong with one field of an event; ``listed`` are the keys declared below it."""
+    value, dotted = _value_at(doc, rule.path), rule.dotted
+    if value is ABSENT:
+        if rule.required and type(_value_at(doc, rule.path[:-1])) is dict:
+            yield f"required:{dotted}"
+        return
+    if rule.closed and type(value) is dict:
+        for key in value.keys() - listed:
+            yield f"undeclared:{dotted}.{key}" if dotted else f"undeclared:{key}"
+    if not rule.path:
+        return
+    kind = _TYPE_NAMES[type(value)]
+    if rule.json_types and kind not in rule.json_types and not (kind == "integer" and "number" in rule.json_types):
+        yield f"type:{dotted}"
+        return
+    if rule.enum_values is not None and value is not None:
+        if (value if kind == "string" else O.write_json(value)) not in rule.enum_values:
+            yield f"enum:{dotted}"
+    if rule.minimum is not None and kind in ("integer", "number") and O.double_of(value) < rule.minimum:
+        yield f"minimum:{dotted}"
+    if kind == "string":
+        if rule.min_length is not None and len(value) < rule.min_length:
+            yield f"min_length:{dotted}"
+        if rule.max_length is not None and len(value) > rule.max_length:
+            yield f"max_length:{dotted}"
+
+
+def _judge(contracts: dict[str, list[FieldRule]]):
+    """A function from payloads to the columns ``event_type`` and ``reasons``, which is NULL if there is no event."""
+    below = {
+        kind: [(f, frozenset(g.path[-1] for g in fields if g.path and g.path[:-1] == f.path)) for f in fields]
+        for kind, fields in contracts.items()
+    }
+
+    def reasons(doc: dict) -> list[str]:
+        fields = below.get(O.text_of(doc.get("event-type")))
+        if fields is None:
+            return [UNKNOWN_KIND]
+        return sorted({reason for rule, listed in fields for reason in _field_reasons(rule, listed, doc)})
+
+    def judge(payloads: list[bytes | None]) -> dict[str, pa.Array]:
+        docs = [O.parse_object(payload) for payload in payloads]
+        found = [None if doc is None else reasons(doc) for doc in docs]
+        ends = [0, *accumulate(len(f or ()) for f in found)]
+        starts = [None if f is None else start for f, start in zip(found, ends)] + ends[-1:]
+        return {
+            "event_type": O.texts([doc or {} for doc in docs], "event-type"),
+            "reasons": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), O.strings([r for f in found for r in f or ()])),
+        }
+
+    return judge
+
+
+def judged(
+    raw: DataFrame, contracts: dict[str, list[FieldRule]], keep=("kafka_partition", "kafka_offset", "broker_ts", "payload")
+) -> DataFrame:
+    """``keep``, ``event_type`` and sorted ``reasons`` of every message; no reasons, but NULL, if it is not one JSON object."""
+    return O.with_payload_columns(raw, keep, "event_type string, reasons array<string>", _judge(contracts))
 
 
 def validate(raw: DataFrame, contracts: dict[str, list[FieldRule]]) -> DataFrame:
     """One row per parseable message: position, kind, validity and sorted reasons."""
-    return validation_report(D.parsed_objects(raw), contracts)
-
-
-def validation_report(
-    parsed: DataFrame, contracts: dict[str, list[FieldRule]], keep=("kafka_partition", "kafka_offset")
-) -> DataFrame:
-    """Validity and sorted reasons of parsed messages (``doc`` set), keeping ``keep`` columns.
-
-    Each contract path is read from the payload once, with its type tag and then
-    its JSON type, each in a projection of its own; the reasons of the message's
-    kind are then short comparisons of columns. The
-    event object itself is always an object here (unparseable payloads and
-    other JSON values never reach validation).
-    """
-    paths = sorted({f.path for fields in contracts.values() for f in fields if f.path})
-    paths = [("event-type",)] + [p for p in paths if p != ("event-type",)]
-    keep = tuple(keep)
-    members = D.with_members(parsed, paths, keep=keep + (() if "doc" in keep else ("doc",)))
-    members = members.withColumn(D.slot(()), F.col("doc"))
-    of_kind = F.col(D.slot(("event-type",))), F.col(D.slot(("event-type",)) + "_t")
-    types = [J.json_type_of(F.col(D.slot(p)), F.col(D.slot(p) + "_t")).alias(D.slot(p) + "_json") for p in paths]
-    values = [D.slot(p) for p in ((), *paths)]
-    members = members.select(*keep, *values, *types, J.text_of(*of_kind).alias("_kind"))
-    kind = F.col("_kind")
-    expr = None
-    for name in sorted(contracts):
-        branch = _kind_reasons(contracts[name])
-        expr = F.when(kind == name, branch) if expr is None else expr.when(kind == name, branch)
-    unknown = F.array(F.lit(UNKNOWN_KIND))
-    reasons = unknown if expr is None else expr.otherwise(unknown)
-    out = members.select(
-        *keep, kind.alias("event_type"), F.sort_array(F.array_distinct(reasons)).alias("reasons"),
-    )
-    return out.select(
-        *keep, "event_type",
-        (F.size("reasons") == 0).alias("is_valid"), "reasons",
+    position = ("kafka_partition", "kafka_offset")
+    return judged(raw, contracts, position).where("reasons IS NOT NULL").select(
+        *position, "event_type", (F.size("reasons") == 0).alias("is_valid"), "reasons"
     )
 
 
 def sort_by_outcome(raw: DataFrame, contracts: dict[str, list[FieldRule]]) -> DataFrame:
     """Every message with its payload, reasons and ``outcome``: valid, invalid or unparseable."""
-    keep = ("kafka_partition", "kafka_offset", "broker_ts", "payload", "doc")
-    report = validation_report(D.parse_messages(raw), contracts, keep)
-    unparseable = F.col("doc").isNull()
-    return report.select(
-        *keep[:-1], "event_type",
+    unparseable = F.col("reasons").isNull()
+    return judged(raw, contracts).select(
+        "kafka_partition", "kafka_offset", "broker_ts", "payload", "event_type",
         F.when(unparseable, F.array(F.lit("unparseable"))).otherwise(F.col("reasons")).alias("reasons"),
-        F.when(unparseable, "unparseable").when(F.col("is_valid"), "valid").otherwise("invalid").alias("outcome"),
+        F.when(unparseable, "unparseable").when(F.size("reasons") == 0, "valid").otherwise("invalid").alias("outcome"),
     )
 
 

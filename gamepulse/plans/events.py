@@ -101,10 +101,8 @@ HAVING bool_or(e.from_value IS NULL)
 
 def clean_payloads(raw: DataFrame, rules: list[R.Rule]) -> DataFrame:
     """Cleaned JSON text of every parseable message, every other key kept as sent."""
-    parsed = D.parsed_objects(raw).select("kafka_partition", "kafka_offset", "broker_ts", "doc")
-    kind = J.as_text(J.member(F.col("doc"), "event-type"))
-    out = R.with_clean_json(parsed, kind, rules)
-    return out.select("kafka_partition", "kafka_offset", "broker_ts", "clean_payload")
+    cleaned = R.with_clean_json(raw, rules).where("is_object")
+    return cleaned.select("kafka_partition", "kafka_offset", "broker_ts", "clean_payload")
 
 
 def validate_contracts(spark: SparkSession, base: str) -> DataFrame:

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.functions import json_values as J
-from gamepulse.operators import decode as D
 from gamepulse.operators import rules as R
 from gamepulse.operators import validation as V
 from gamepulse.session import prepare_session
@@ -45,15 +43,11 @@ class CleanWriter:
 
     def judge(self, raw: DataFrame) -> DataFrame:
         """Every message with its ``text``, cleaned or as sent, and the ``reasons`` against it, NULL if there are none."""
-        parsed = D.parse_messages(raw)
-        reasons = F.when(F.col("doc").isNull(), F.array(F.lit(UNPARSEABLE_REASON)))
+        reasons = F.when(~F.col("is_object"), F.array(F.lit(UNPARSEABLE_REASON)))
         if self.contracts is not None:
-            keep = ("kafka_partition", "kafka_offset", "broker_ts", "payload", "doc")
-            parsed = V.validation_report(parsed, self.contracts, keep).withColumnRenamed("reasons", "_broken")
-            reasons = F.coalesce(reasons, F.when(F.size("_broken") > 0, F.col("_broken")))
-        kind = J.as_text(J.member(F.col("doc"), "event-type"))
-        rows = parsed.select("kafka_partition", "kafka_offset", "broker_ts", "payload", "doc", reasons.alias("reasons"))
-        cleaned = R.with_clean_json(rows, kind, self.rules)
+            raw = V.judged(raw, self.contracts).withColumnRenamed("reasons", "broken")
+            reasons = reasons.when(F.size("broken") > 0, F.col("broken"))
+        cleaned = R.with_clean_json(raw, self.rules).withColumn("reasons", reasons)
         as_sent = F.make_valid_utf8(F.col("payload").cast("string"))
         text = F.when(F.col("reasons").isNull(), F.col("clean_payload")).otherwise(as_sent)
         return cleaned.select("kafka_partition", "kafka_offset", "broker_ts", text.alias("text"), "reasons")

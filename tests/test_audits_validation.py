@@ -58,6 +58,13 @@ def test_validation_reasons(spark):
     ]
 
 
+def test_validation_needs_no_variants(spark):
+    contracts = V.load_contracts(spark.createDataFrame(CONTRACT, CONTRACT_SCHEMA))
+    report = V.validate(raw_frame(spark, ["{}"]), contracts)
+    assert "variant" not in report._jdf.queryExecution().executedPlan().toString().lower()
+    assert [r.reasons for r in report.collect()] == [["unknown_kind"]]
+
+
 def test_validated_topic_holds_every_message_once(spark, tmp_path):
     contracts = V.load_contracts(spark.createDataFrame(CONTRACT, CONTRACT_SCHEMA))
     # Made-up messages: one valid, two invalid, two that are no JSON object.

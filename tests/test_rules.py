@@ -64,6 +64,15 @@ def test_clean_payload_keeps_other_keys(spark):
     assert len(rows) == 4
 
 
+def test_clean_payload_keeps_all_digits(spark):
+    # Made-up payloads; a float holds only some of these digits.
+    digits = "0.1234567890123456789012345678901234567890123"
+    payloads = [f'{{"x":[{{"y":{digits}}}],"price":1.50,"user-id":5.0,"country":"pt","zone":1}}', "{}"]
+    rows = clean_payloads(raw_frame(spark, payloads), R.rules_from_configs(RULES)).orderBy("kafka_offset").collect()
+    want = f'{{"country":"pt","price":1.5,"user-id":"5.0","x":[{{"y":{digits}}}],"zone":1}}'
+    assert [r.clean_payload for r in rows] == [want, "{}"]
+
+
 def test_rule_problems(spark):
     rows = [
         (1, "uppercase", "platform", ["init"], None),
